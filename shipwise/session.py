@@ -47,6 +47,18 @@ def save(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Dat
     return write_table(df, new_table_path(df.sparkSession, name), partition_by)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give ``df`` at least one partition per core when it has fewer.
+
+    A small table written as a few files reads back as one partition; iterative
+    algorithms (tree ensembles, K-means) would then run every pass in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library expects (tests and small runs)."""
     return (
