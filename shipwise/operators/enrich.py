@@ -75,13 +75,14 @@ def enrich_order_lines(
     floor: float = LEAD_TIME_FLOOR_DAYS,
     modes: dict | None = None,
     check: bool = True,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Add factory, coordinates, ``distance_km``, ``lead_time_days`` and ``margin_pct``.
 
     Lines whose product has no factory or whose destination is unknown are dropped
-    (exact matching); an unknown ship mode keeps the line with a NULL lead time. The
-    noise of the lead time is a seeded draw per ``row_id``, so reruns and repartitioning
-    reproduce it.
+    (exact matching); with ``keep_unmatched`` they stay with NULL enrichment instead. An
+    unknown ship mode keeps the line with a NULL lead time. The noise of the lead time
+    is a seeded draw per ``row_id``, so reruns and repartitioning reproduce it.
     """
     if check:
         check_assignment(dims.products, dims.factories)
@@ -90,7 +91,14 @@ def enrich_order_lines(
     dests = dims.destinations.select(
         "destination", F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon")
     )
-    joined = lines.join(products, "product_name").join(dests, "destination")
+    how = "left" if keep_unmatched else "inner"
+    joined = lines.join(products, "product_name", how).join(dests, "destination", how)
+    if keep_unmatched:
+        matched = F.col("factory").isNotNull() & F.col("dest_lat").isNotNull()
+        joined = joined.select(
+            *lines.columns,
+            *[F.when(matched, F.col(c)).alias(c) for c in ("factory", "factory_lat", "factory_lon", "dest_lat", "dest_lon")],
+        )
     distance = haversine_km(
         F.col("factory_lat"), F.col("factory_lon"), F.col("dest_lat"), F.col("dest_lon")
     )

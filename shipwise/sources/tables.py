@@ -94,6 +94,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(tables_dir: str, name: str) -> str:
+    """A path for ``readStream`` that matches exactly table ``name`` of ``tables_dir``.
+
+    A file stream source needs a folder or a glob. The one-character class in the glob
+    matches the table whether it is one file or a folder of files, and nothing else of
+    ``tables_dir``.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema."""
     reader = spark.read
