@@ -207,7 +207,7 @@ def fit_forest(
         seed=seed,
         maxBins=max_bins,
         cacheNodeIds=True,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=2048,
     )
     model = est.fit(train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label)))
     return TreeModel(spec, model)

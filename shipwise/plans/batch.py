@@ -25,6 +25,11 @@ from shipwise.plans.common import (
 from shipwise.session import save
 from shipwise.sources.tables import read_table
 
+def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order lines as stored, for single-pass profiles that gain nothing from a shuffle."""
+    return read_table(spark, tables_dir, "order_lines")
+
+
 # --- line versions -------------------------------------------------------------------
 
 
@@ -69,32 +74,32 @@ def key_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.table_shape(order_lines(spark, tables_dir))
+    return pf.table_shape(raw_lines(spark, tables_dir))
 
 
 def profile_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.profile_columns(order_lines(spark, tables_dir))
+    return pf.profile_columns(raw_lines(spark, tables_dir))
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.describe_numeric(order_lines(spark, tables_dir))
+    return pf.describe_numeric(raw_lines(spark, tables_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.approx_describe_numeric(order_lines(spark, tables_dir))
+    return pf.approx_describe_numeric(raw_lines(spark, tables_dir))
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = order_lines(spark, tables_dir)
+    lines = raw_lines(spark, tables_dir)
     return pf.describe_categorical(lines, pf.categorical_columns(lines, exclude=("loaded_at",)))
 
 
 def preview_head(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return pf.preview_head(order_lines(spark, tables_dir), ["row_id", "loaded_at"], n)
+    return pf.preview_head(raw_lines(spark, tables_dir), ["row_id", "loaded_at"], n)
 
 
 def preview_tail(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return pf.preview_tail(order_lines(spark, tables_dir), ["row_id", "loaded_at"], n)
+    return pf.preview_tail(raw_lines(spark, tables_dir), ["row_id", "loaded_at"], n)
 
 
 # --- reports over enriched lines -----------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipwise.operators.enrich import enrich_order_lines
 from shipwise.operators.scenarios import formula_scenarios
 from shipwise.operators.versions import current_order_lines
+from shipwise.session import spread
 from shipwise.sources.tables import Dimensions, load_dimensions, read_table
 
 # Product shown by the single-product views when none is given.
@@ -17,7 +18,8 @@ DEFAULT_THRESHOLD = -5.0
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_lines")
+    """The raw order lines, hash-spread by row_id when the files give too few partitions."""
+    return spread(read_table(spark, tables_dir, "order_lines"), "row_id")
 
 
 def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,16 @@
 """Model jobs: holdout split, the three lead-time models, their leaderboard, model-scored
-candidates and scenarios, and the end-to-end reallocation job."""
+candidates and scenarios, and the end-to-end reallocation job.
+
+Fitted models are kept for scoring: a :class:`TrainedModels` is built once per set of
+input tables (identified by path, size and modification time) and reused by every job
+of the session, so the leaderboard, the single-model predictions, the model scenarios
+and the reallocation job share one modelling table and one fit per model.
+"""
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +19,10 @@ from shipwise.operators import recommend as rc
 from shipwise.operators import scenarios as sc
 from shipwise.plans.common import DEFAULT_WEIGHT, dimensions, enriched_lines
 from shipwise.session import save, spread
+from shipwise.sources.tables import table_path
 
 MODEL_COLUMNS = ["row_id", "is_test", md.LABEL, *md.NUMERIC_FEATURES, *md.CATEGORICAL_FEATURES]
+INPUT_TABLES = ["order_lines", "products", "factories", "destinations"]
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,12 +34,70 @@ def modelling_table(enriched: DataFrame) -> DataFrame:
     return spread(save(md.modelling_rows(enriched).select(*MODEL_COLUMNS), "modelling_rows"))
 
 
+def _input_identity(spark: SparkSession, tables_dir: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [tables_dir]
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(parts)
+
+
+class TrainedModels:
+    """The modelling table of one input, its feature encoding and the models fitted so far."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.dims = dimensions(spark, tables_dir)
+        self.enriched = save(enriched_lines(spark, tables_dir, self.dims), "enriched_order_lines")
+        self.rows = modelling_table(self.enriched)
+        self.train = self.rows.where(~F.col("is_test"))
+        self.spec = md.fit_features(self.train)
+        self._models: dict[str, object] = {}
+        self._metrics: DataFrame | None = None
+        self._best: str | None = None
+        self._lock = threading.Lock()
+
+    def model(self, name: str):
+        with self._lock:
+            if name not in self._models:
+                self._models[name] = md.fit_model(name, self.train, self.spec)
+            return self._models[name]
+
+    def metrics(self) -> DataFrame:
+        """Holdout metrics of every model, written once, with ``is_best``."""
+        if self._metrics is None:
+            test = self.rows.where(F.col("is_test"))
+            rows = []
+            for name in md.MODEL_NAMES:
+                m = md.regression_metrics(self.model(name).transform(test)).first()
+                rows.append((name, m["rmse"], m["mae"], m["r2"]))
+            metrics, self._best = md.leaderboard(rows, self.spark)
+            self._metrics = save(metrics, "model_metrics")
+        return self._metrics
+
+    def best_model(self):
+        self.metrics()
+        return self.model(self._best)
+
+
+_STORE: dict[tuple, TrainedModels] = {}
+_STORE_LOCK = threading.Lock()
+
+
+def trained_models(spark: SparkSession, tables_dir: str) -> TrainedModels:
+    key = _input_identity(spark, tables_dir)
+    with _STORE_LOCK:
+        if key not in _STORE:
+            _STORE[key] = TrainedModels(spark, tables_dir)
+        return _STORE[key]
+
+
 def _single_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    rows = modelling_table(enriched_lines(spark, tables_dir))
-    train = rows.where(~F.col("is_test"))
-    spec = md.fit_features(train)
-    model = md.fit_model(name, train, spec)
-    return model.transform(rows).select("row_id", "is_test", "prediction")
+    t = trained_models(spark, tables_dir)
+    return t.model(name).transform(t.rows).select("row_id", "is_test", "prediction")
 
 
 def linear_lead_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,31 +112,18 @@ def boosted_lead_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single_model(spark, tables_dir, "Gradient Boosting")
 
 
-def train(spark: SparkSession, enriched: DataFrame) -> md.TrainedModels:
-    trained = md.train_models(modelling_table(enriched))
-    trained.metrics = save(trained.metrics, "model_metrics")
-    return trained
-
-
 def train_lead_time_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the three models, write and return their holdout metrics."""
-    return train(spark, enriched_lines(spark, tables_dir)).metrics
-
-
-def _model_candidates(spark: SparkSession, tables_dir: str):
-    dims = dimensions(spark, tables_dir)
-    enriched = save(enriched_lines(spark, tables_dir, dims), "enriched_order_lines")
-    trained = train(spark, enriched)
-    scorer = md.model_scorer(trained.best_model())
-    return sc.candidate_lines(enriched, dims.factories, scorer), dims
+    return trained_models(spark, tables_dir).metrics()
 
 
 def model_candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model_candidates(spark, tables_dir)[0]
+    t = trained_models(spark, tables_dir)
+    return sc.candidate_lines(t.enriched, t.dims.factories, md.model_scorer(t.best_model()))
 
 
 def model_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.scenarios_from_candidates(_model_candidates(spark, tables_dir)[0])
+    return sc.scenarios_from_candidates(model_candidate_scores(spark, tables_dir))
 
 
 def factory_reallocation(spark: SparkSession, tables_dir: str, w: float = DEFAULT_WEIGHT) -> DataFrame:
@@ -76,6 +131,6 @@ def factory_reallocation(spark: SparkSession, tables_dir: str, w: float = DEFAUL
 
     Writes the enriched lines, the model metrics, the scenarios and the recommendations.
     """
-    candidates, dims = _model_candidates(spark, tables_dir)
-    scenarios = save(sc.scenarios_from_candidates(candidates), "model_scenarios")
-    return save(rc.recommendations(scenarios, dims.products, w), "recommendations")
+    t = trained_models(spark, tables_dir)
+    scenarios = save(model_scenarios(spark, tables_dir), "model_scenarios")
+    return save(rc.recommendations(scenarios, t.dims.products, w), "recommendations")

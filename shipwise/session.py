@@ -47,15 +47,18 @@ def save(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Dat
     return write_table(df, new_table_path(df.sparkSession, name), partition_by)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give ``df`` at least one partition per core when it has fewer.
 
-    A small table written as a few files reads back as one partition; iterative
-    algorithms (tree ensembles, K-means) would then run every pass in a single task.
+    A table stored as one Parquet row group reads as one partition, so everything up to
+    the first shuffle (and every pass of an iterative fit) would run in a single task.
+    With ``keys`` the rows are hash-partitioned on them, so a later window or aggregate
+    on the same keys reuses the partitioning instead of shuffling again. Inputs that
+    already have enough partitions, as on a cluster, are left untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
@@ -69,6 +72,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
