@@ -160,37 +160,37 @@ def _fold(col):
     return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
+KEY_COLUMNS = ["product_name", "destination", "ship_mode"]
+
+
 def key_mismatch_report(lines: DataFrame, products: DataFrame, destinations: DataFrame, modes: dict | None = None) -> DataFrame:
     """Key values on lines with no exact match in their lookup, with the value they would
     match after trimming and case folding, and their line counts.
 
-    Lines are first counted per distinct key value (partial aggregation), so the lookups
-    work on a handful of rows however large the fact table is.
+    One pass over the lines counts every (key, value) pair with map-side partial
+    aggregation; the lookups then work on a handful of rows however large the fact
+    table is.
     """
     spark = lines.sparkSession
     mode_names = spark.createDataFrame([(m,) for m in (modes or SHIP_MODES)], "lookup string")
-    lookups = {
-        "product_name": products.select(F.col("product_name").alias("lookup")),
-        "destination": destinations.select(F.col("destination").alias("lookup")),
-        "ship_mode": mode_names,
-    }
-    parts = []
-    for key_name, lookup in lookups.items():
-        lookup = lookup.distinct()
-        counts = lines.groupBy(F.col(key_name).alias("value")).agg(F.count(F.lit(1)).alias("lines"))
-        missing = counts.join(lookup, counts["value"] == lookup["lookup"], "left_anti")
-        near = lookup.select(_fold(F.col("lookup")).alias("_folded"), "lookup").groupBy(
-            "_folded"
-        ).agg(F.min("lookup").alias("near_match"))
-        parts.append(
-            missing.join(F.broadcast(near), _fold(F.col("value")) == F.col("_folded"), "left").select(
-                F.lit(key_name).alias("key_name"),
-                "value",
-                F.when(F.col("value").isNotNull(), F.col("near_match")).alias("near_match"),
-                F.col("lines").cast("bigint").alias("lines"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lookup = (
+        products.select(F.lit("product_name").alias("key_name"), F.col("product_name").alias("lookup"))
+        .unionByName(destinations.select(F.lit("destination").alias("key_name"), F.col("destination").alias("lookup")))
+        .unionByName(mode_names.select(F.lit("ship_mode").alias("key_name"), "lookup"))
+        .distinct()
+    )
+    pairs = lines.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).alias("value")) for k in KEY_COLUMNS])).alias("_kv")
+    ).select("_kv.key_name", "_kv.value")
+    counts = pairs.groupBy("key_name", "value").agg(F.count(F.lit(1)).alias("lines"))
+    exact = lookup.select("key_name", F.col("lookup").alias("value"))
+    missing = counts.join(F.broadcast(exact), ["key_name", "value"], "left_anti")
+    near = lookup.groupBy("key_name", _fold(F.col("lookup")).alias("_folded")).agg(F.min("lookup").alias("near_match"))
+    return missing.join(
+        F.broadcast(near), (missing["key_name"] == near["key_name"]) & (_fold(missing["value"]) == near["_folded"]), "left"
+    ).select(
+        missing["key_name"],
+        "value",
+        F.when(F.col("value").isNotNull(), F.col("near_match")).alias("near_match"),
+        F.col("lines").cast("bigint").alias("lines"),
+    )

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwise.sources.tables import small_dimension
+
 
 def _ranked(long_df: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
     keys = list(keys)
@@ -30,8 +32,8 @@ def _ranked(long_df: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFr
     )
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    # One row per key and partition: bounded by the key count times the partition count.
-    with_rank = ranked.join(F.broadcast(blocks), [*keys, "_part"]).select(
+    # One row per key and partition: broadcast once counted small.
+    with_rank = ranked.join(small_dimension(blocks), [*keys, "_part"]).select(
         *keys, "_v", (F.col("_id") - F.col("_first") + F.col("_offset")).alias("_rank")
     )
     totals = blocks.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
@@ -61,8 +63,8 @@ def order_statistics(
     for name in picks:
         cond = (F.col("_rank") == F.col(f"_lo_{name}")) | (F.col("_rank") == F.col(f"_hi_{name}"))
         wanted = cond if wanted is None else wanted | cond
-    # One row per key: bounded by the key count.
-    hits = with_rank.join(F.broadcast(targets), keys).where(wanted)
+    # One row per key: broadcast once counted small.
+    hits = with_rank.join(small_dimension(targets), keys).where(wanted)
     aggs = []
     for name in picks:
         aggs.append(F.max(F.when(F.col("_rank") == F.col(f"_lo_{name}"), F.col("_v"))).alias(f"_vlo_{name}"))

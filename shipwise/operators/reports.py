@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shipwise.functions import LEAD_TIME_FLOOR_DAYS, formula_lead_time, haversine_km
 from shipwise.operators.quantiles import interpolated, lower_median, order_statistics
+from shipwise.sources.tables import small_dimension
 
 FILTER_COLUMNS = ("product_name", "region", "ship_mode")
 
@@ -76,8 +77,8 @@ def lead_time_box_stats(enriched: DataFrame, by: str = "region", value: str = "l
         (F.col("q3") + F.lit(1.5) * iqr).alias("_high_fence"),
     )
     v = F.col(value)
-    # One row per group; groups are the few values of a categorical column.
-    whiskers = vals.join(F.broadcast(fences), by).groupBy(by).agg(
+    # One row per group: broadcast once counted small, else joined by shuffle.
+    whiskers = vals.join(small_dimension(fences), by).groupBy(by).agg(
         F.min(F.when(v >= F.col("_low_fence"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_high_fence"), v)).alias("upper_whisker"),
         F.first("_low_fence").alias("_lf"),
@@ -161,7 +162,7 @@ def destination_factory_distances(factories: DataFrame, destinations: DataFrame)
     """Great-circle km from every factory to every destination centroid (two small dimensions)."""
     f = factories.select("factory", F.col("lat").alias("_flat"), F.col("lon").alias("_flon"))
     d = destinations.select("destination", F.col("lat").alias("_dlat"), F.col("lon").alias("_dlon"))
-    return f.crossJoin(F.broadcast(d)).select(
+    return f.crossJoin(d).select(
         "factory",
         "destination",
         haversine_km(F.col("_flat"), F.col("_flon"), F.col("_dlat"), F.col("_dlon")).alias("distance_km"),

@@ -55,19 +55,13 @@ def unmatched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assignment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return en.assignment_check(
-        read_table(spark, tables_dir, "products"),
-        read_table(spark, tables_dir, "factories"),
-        current_lines(spark, tables_dir),
-    )
+    dims = dimensions(spark, tables_dir)
+    return en.assignment_check(dims.products, dims.factories, current_lines(spark, tables_dir))
 
 
 def key_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return en.key_mismatch_report(
-        current_lines(spark, tables_dir),
-        read_table(spark, tables_dir, "products"),
-        read_table(spark, tables_dir, "destinations"),
-    )
+    dims = dimensions(spark, tables_dir)
+    return en.key_mismatch_report(current_lines(spark, tables_dir), dims.products, dims.destinations)
 
 
 # --- profiles of the raw table -------------------------------------------------------
@@ -159,9 +153,8 @@ def factory_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def destination_factory_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.destination_factory_distances(
-        read_table(spark, tables_dir, "factories"), read_table(spark, tables_dir, "destinations")
-    )
+    dims = dimensions(spark, tables_dir)
+    return rp.destination_factory_distances(dims.factories, dims.destinations)
 
 
 # --- formula scenarios and recommendations -------------------------------------------
