@@ -1,12 +1,17 @@
 """Exact order statistics without gathering a group into one task.
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
-breaks on a unique-valued column of a large table. Here the values are sorted by a range
-shuffle instead, spread over all tasks (a random last sort key splits long runs of equal
-values, which would otherwise all land in one range partition). Each sorted row gets a
-position from ``monotonically_increasing_id`` (partition index in the upper bits), the
-rows per (key, partition) are counted, and running sums of those small counts turn
-positions into exact ranks. Only the rows at the wanted ranks reach the final aggregate.
+breaks on a unique-valued column of a large table. Here:
+
+1. values are counted per (key, value) with map-side partial aggregation, so a column
+   with few distinct values shrinks to a few rows before anything is sorted;
+2. the distinct values are range-sorted across all tasks, and each gets a position from
+   ``monotonically_increasing_id`` (partition index in the upper bits);
+3. per-partition sums of the counts, and running sums inside each partition, give every
+   distinct value the interval of 0-based ranks it occupies;
+4. each wanted rank is matched to the value whose interval contains it.
+
+No step holds more than one range partition of distinct values, however skewed the data.
 """
 
 from __future__ import annotations
@@ -16,28 +21,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipwise.sources.tables import small_dimension
 
-
-def _ranked(long_df: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
+def _rank_intervals(long_df: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
     keys = list(keys)
-    ordered = long_df.select(
-        *keys, F.col(value).cast("double").alias("_v"), F.rand(17).alias("_tb")
-    ).orderBy(*keys, "_v", "_tb")
-    ranked = ordered.withColumn("_id", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_id"), 33)
-    )
-    blocks = ranked.groupBy(*keys, "_part").agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+    counted = long_df.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = (
+        counted.orderBy(*keys, "_v")
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_id"), 33))
     )
+    blocks = ranked.groupBy(*keys, "_part").agg(F.sum("_c").alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    # One row per key and partition: broadcast once counted small.
-    with_rank = ranked.join(small_dimension(blocks), [*keys, "_part"]).select(
-        *keys, "_v", (F.col("_id") - F.col("_first") + F.col("_offset")).alias("_rank")
+    inside = Window.partitionBy(*keys, "_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per key and partition; adaptive execution broadcasts it from its measured size.
+    intervals = ranked.withColumn("_before", F.coalesce(F.sum("_c").over(inside), F.lit(0))).join(
+        blocks.select(*keys, "_part", "_offset"), [*keys, "_part"]
+    ).select(
+        *keys,
+        "_v",
+        (F.col("_offset") + F.col("_before")).alias("_lo"),
+        (F.col("_offset") + F.col("_before") + F.col("_c")).alias("_hi"),
     )
     totals = blocks.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
-    return with_rank, totals
+    return intervals, totals
 
 
 def order_statistics(
@@ -53,22 +60,24 @@ def order_statistics(
     over the ascending 0-based order. NULL values must be removed by the caller.
     """
     keys = list(keys)
-    with_rank, totals = _ranked(long_df, keys, value)
+    intervals, totals = _rank_intervals(long_df, keys, value)
     targets = totals
     for name, (lo, hi, frac) in picks.items():
-        targets = targets.withColumn(f"_lo_{name}", lo).withColumn(f"_hi_{name}", hi).withColumn(
-            f"_fr_{name}", frac
-        )
+        targets = targets.withColumn(f"_lo_{name}", lo).withColumn(f"_hi_{name}", hi).withColumn(f"_fr_{name}", frac)
+
+    def covers(rank: Column) -> Column:
+        return (F.col("_lo") <= rank) & (rank < F.col("_hi"))
+
     wanted = None
     for name in picks:
-        cond = (F.col("_rank") == F.col(f"_lo_{name}")) | (F.col("_rank") == F.col(f"_hi_{name}"))
+        cond = covers(F.col(f"_lo_{name}")) | covers(F.col(f"_hi_{name}"))
         wanted = cond if wanted is None else wanted | cond
-    # One row per key: broadcast once counted small.
-    hits = with_rank.join(small_dimension(targets), keys).where(wanted)
+    # One row per key; broadcast at run time when measured small.
+    hits = intervals.join(targets, keys).where(wanted)
     aggs = []
     for name in picks:
-        aggs.append(F.max(F.when(F.col("_rank") == F.col(f"_lo_{name}"), F.col("_v"))).alias(f"_vlo_{name}"))
-        aggs.append(F.max(F.when(F.col("_rank") == F.col(f"_hi_{name}"), F.col("_v"))).alias(f"_vhi_{name}"))
+        aggs.append(F.max(F.when(covers(F.col(f"_lo_{name}")), F.col("_v"))).alias(f"_vlo_{name}"))
+        aggs.append(F.max(F.when(covers(F.col(f"_hi_{name}")), F.col("_v"))).alias(f"_vhi_{name}"))
         aggs.append(F.first(f"_fr_{name}").alias(f"_f_{name}"))
     got = hits.groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
     return got.select(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shipwise.functions import LEAD_TIME_FLOOR_DAYS, formula_lead_time, haversine_km
 from shipwise.operators.quantiles import interpolated, lower_median, order_statistics
-from shipwise.sources.tables import small_dimension
 
 FILTER_COLUMNS = ("product_name", "region", "ship_mode")
 
@@ -77,8 +76,8 @@ def lead_time_box_stats(enriched: DataFrame, by: str = "region", value: str = "l
         (F.col("q3") + F.lit(1.5) * iqr).alias("_high_fence"),
     )
     v = F.col(value)
-    # One row per group: broadcast once counted small, else joined by shuffle.
-    whiskers = vals.join(small_dimension(fences), by).groupBy(by).agg(
+    # One row per group; adaptive execution broadcasts it from its measured size.
+    whiskers = vals.join(fences, by).groupBy(by).agg(
         F.min(F.when(v >= F.col("_low_fence"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_high_fence"), v)).alias("upper_whisker"),
         F.first("_low_fence").alias("_lf"),
