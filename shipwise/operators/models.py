@@ -194,6 +194,7 @@ def fit_forest(
     max_depth: int = 12,
     seed: int = 42,
     max_bins: int = 32,
+    max_memory_mb: int = 512,
 ) -> TreeModel:
     """Random forest: bootstrap samples, all features considered at every split, mean of trees."""
     est = RandomForestRegressor(
@@ -207,7 +208,9 @@ def fit_forest(
         seed=seed,
         maxBins=max_bins,
         cacheNodeIds=True,
-        maxMemoryInMB=2048,
+        # Histogram memory per task for one pass over a group of nodes: bounded so that
+        # several concurrent tasks fit an ordinary executor.
+        maxMemoryInMB=max_memory_mb,
     )
     model = est.fit(train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label)))
     return TreeModel(spec, model)
@@ -239,7 +242,7 @@ def fit_boosting(
         seed=seed,
         maxBins=max_bins,
         cacheNodeIds=True,
-        maxMemoryInMB=512,
+        maxMemoryInMB=256,
     )
     model = est.fit(train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label)))
     return TreeModel(spec, model)
@@ -316,3 +319,17 @@ def model_scorer(model):
         return model.transform(df, "predicted_lead_time")
 
     return score
+
+
+def holdout_residuals(scored: DataFrame, by: list[str], label: str = LABEL, prediction: str = "prediction") -> DataFrame:
+    """Per group of holdout rows: count, mean residual (label - prediction) and RMSE."""
+    e = F.col(label) - F.col(prediction)
+    return (
+        scored.where(F.col("is_test") & F.col(prediction).isNotNull())
+        .groupBy(*by)
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines"),
+            F.avg(e).alias("mean_residual"),
+            F.sqrt(F.avg(e * e)).alias("rmse"),
+        )
+    )

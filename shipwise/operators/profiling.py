@@ -33,6 +33,13 @@ def _is_missing(df: DataFrame, name: str):
     return col.isNull()
 
 
+def sql_type_name(dtype: T.DataType) -> str:
+    """Lower-case SQL name of a column type; a timestamp without time zone is a timestamp."""
+    if isinstance(dtype, T.TimestampNTZType):
+        return "timestamp"
+    return dtype.simpleString()
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: position, SQL type name, total rows, non-null and null counts (NaN is null)."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -43,7 +50,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(i + 1).cast("int").alias("position"),
-            F.lit(df.schema[name].dataType.simpleString()).alias("data_type"),
+            F.lit(sql_type_name(df.schema[name].dataType)).alias("data_type"),
             F.col("_rows").cast("bigint").alias("rows"),
             F.col(f"_nn{i}").cast("bigint").alias("non_null"),
             (F.col("_rows") - F.col(f"_nn{i}")).cast("bigint").alias("nulls"),

@@ -193,3 +193,15 @@ def risk_threshold_sweep(recs: DataFrame, low: int = -50, high: int = 0) -> Data
         F.col("_high").cast("bigint").alias("high_risk"),
         (F.col("_moves") - F.col("_high")).cast("bigint").alias("safe"),
     )
+
+
+def recommendation_flip_points(sweep: DataFrame) -> DataFrame:
+    """From a weight sweep: every weight at which a product's recommended factory differs
+    from the one at the next smaller weight, with both factories."""
+    w = Window.partitionBy("product_name").orderBy("w")
+    return (
+        sweep.select("product_name", "w", "recommended_factory")
+        .withColumn("from_factory", F.lag("recommended_factory").over(w))
+        .where(F.col("from_factory").isNotNull() & (F.col("from_factory") != F.col("recommended_factory")))
+        .select("product_name", "w", "from_factory", F.col("recommended_factory").alias("to_factory"))
+    )

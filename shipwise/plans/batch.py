@@ -212,3 +212,8 @@ def priority_weight_sweep(spark: SparkSession, tables_dir: str, steps: int = 20)
 
 def risk_threshold_sweep(spark: SparkSession, tables_dir: str, w: float = DEFAULT_WEIGHT) -> DataFrame:
     return rc.risk_threshold_sweep(formula_recommendations(spark, tables_dir, w))
+
+
+def recommendation_flip_points(spark: SparkSession, tables_dir: str, steps: int = 20) -> DataFrame:
+    """Weights at which each product's recommended factory changes."""
+    return rc.recommendation_flip_points(priority_weight_sweep(spark, tables_dir, steps))

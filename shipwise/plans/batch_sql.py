@@ -135,7 +135,7 @@ ORDER_LINE_COLUMNS = [
     ("ship_mode", "string"), ("customer_id", "bigint"), ("country", "string"), ("city", "string"),
     ("destination", "string"), ("postal_code", "string"), ("division", "string"), ("region", "string"),
     ("product_id", "string"), ("product_name", "string"), ("units", "bigint"), ("sales", "double"),
-    ("gross_profit", "double"), ("cost", "double"), ("loaded_at", "timestamp_ntz"),
+    ("gross_profit", "double"), ("cost", "double"), ("loaded_at", "timestamp"),
 ]
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
@@ -472,3 +472,13 @@ stats AS (
 SELECT s.row_id, s.copies, v.versions, s.first_loaded, s.last_loaded, s.changed_columns
 FROM stats s JOIN versions v USING (row_id)
 """
+
+FLIP_POINTS_SQL = WEIGHT_SWEEP_SQL.replace(
+    "\nSELECT * FROM recs",
+    """
+SELECT product_name, w, from_factory, to_factory FROM (
+    SELECT product_name, w, recommended_factory AS to_factory,
+           lag(recommended_factory) OVER (PARTITION BY product_name ORDER BY w) AS from_factory
+    FROM recs)
+WHERE from_factory IS NOT NULL AND from_factory <> to_factory""",
+)

@@ -134,3 +134,17 @@ def factory_reallocation(spark: SparkSession, tables_dir: str, w: float = DEFAUL
     t = trained_models(spark, tables_dir)
     scenarios = save(model_scenarios(spark, tables_dir), "model_scenarios")
     return save(rc.recommendations(scenarios, t.dims.products, w), "recommendations")
+
+
+def model_holdout_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout residuals of every model per region and ship mode: where the lead time is
+    hard to predict, and whether a model is biased there."""
+    t = trained_models(spark, tables_dir)
+    parts = []
+    for name in md.MODEL_NAMES:
+        scored = t.model(name).transform(t.rows).withColumn("model", F.lit(name))
+        parts.append(md.holdout_residuals(scored, ["model", "region", "ship_mode"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

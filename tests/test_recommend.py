@@ -82,3 +82,15 @@ def test_weight_sweep_matches_single_weights(tables):
         single = {r.product_name: r.recommended_factory for r in rc.recommendations(scen, products, w).collect()}
         swept = {r.product_name: r.recommended_factory for r in sweep if r.w == w}
         assert single == swept
+
+
+def test_flip_points_mark_changes(tables):
+    scen, products = tables
+    sweep = rc.priority_weight_sweep(scen, products, steps=4)
+    flips = {(r.product_name, r.w): (r.from_factory, r.to_factory) for r in rc.recommendation_flip_points(sweep).collect()}
+    rows = sorted((r.product_name, r.w, r.recommended_factory) for r in sweep.collect())
+    want = {}
+    for (p0, w0, f0), (p1, w1, f1) in zip(rows, rows[1:]):
+        if p0 == p1 and f0 != f1:
+            want[(p1, w1)] = (f0, f1)
+    assert flips == want and flips

@@ -43,6 +43,7 @@ CASES = [
     (batch.recommendation_summary, q.RECOMMENDATION_HEADLINE_SQL, []),
     (batch.priority_weight_sweep, q.WEIGHT_SWEEP_SQL, ["w", "product_name"]),
     (batch.risk_threshold_sweep, q.THRESHOLD_SWEEP_SQL, ["threshold"]),
+    (batch.recommendation_flip_points, q.FLIP_POINTS_SQL, ["product_name", "w"]),
     (routes.route_profile, q.ROUTE_PROFILE_SQL, ["region", "factory"]),
     (models.holdout_split, q.HOLDOUT_SPLIT_SQL, ["row_id"]),
 ]
