@@ -1,29 +1,29 @@
 """Incremental upkeep of tables that are sums over the current version of every line.
 
-A keyed state per ``row_id`` remembers the enriched contribution of the line's current
-version. When a strictly newer version arrives, the state emits the old contribution
-with sign -1 and the new one with sign +1; a version that is not newer emits nothing.
-Summing the signed rows of every batch therefore gives the sums over current versions,
-and each batch costs work in proportion to its own size.
-
-The signed rows of a batch are aggregated before they are stored, tagged with the batch
-id; a batch replayed after a failure stores the same rows again under the same id, and
-reads keep one copy per (batch, group).
+Each micro-batch is reduced to the newest version of every line it carries, enriched,
+and compared with the line's previous current version, looked up among the versions
+stored by earlier batches (a semi-join on the batch's keys over a narrow log, in the
+JVM). A strictly newer version emits the old contribution with sign -1 and the new one
+with sign +1; anything else emits nothing. Summing the signed rows of all batches gives
+the sums over current versions.
+
+Signed rows are aggregated before they are stored, tagged with the batch id. The lookup
+only sees batches with smaller ids, so a batch replayed after a failure computes the same
+rows again; reads keep one copy per (batch, group), and the contribution log collapses
+repeated versions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from shipwise.functions import SHIP_MODES, ship_mode_base_days, ship_mode_km_per_day
 from shipwise.operators.scenarios import statistic_aggregates
+from shipwise.operators.versions import latest_per_key
+from shipwise.streaming.tables import BATCH, VersionLog
 
 CONTRIBUTION_FIELDS = [
     T.StructField("matched", T.BooleanType()),
@@ -37,54 +37,36 @@ CONTRIBUTION_FIELDS = [
     T.StructField("distance_km", T.DoubleType()),
 ]
 CONTRIBUTION_COLUMNS = [f.name for f in CONTRIBUTION_FIELDS]
-
-INPUT_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("loaded_us", T.LongType())] + CONTRIBUTION_FIELDS)
-STATE_SCHEMA = T.StructType([T.StructField("loaded_us", T.LongType())] + CONTRIBUTION_FIELDS)
+CONTRIBUTION_SCHEMA = T.StructType(
+    [T.StructField("row_id", T.LongType()), T.StructField("loaded_at", T.TimestampNTZType())] + CONTRIBUTION_FIELDS
+)
 DELTA_SCHEMA = T.StructType(
     [T.StructField("row_id", T.LongType()), T.StructField("sign", T.IntegerType())] + CONTRIBUTION_FIELDS
 )
 
 
-def _plain(value, dtype: T.DataType):
-    """A pandas cell as the Python value of its Spark type (missing -> None)."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(dtype, T.LongType):
-        return int(value)
-    if isinstance(dtype, T.DoubleType):
-        return float(value)
-    if isinstance(dtype, T.BooleanType):
-        return bool(value)
-    return str(value)
-
-
-def _track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["loaded_us"].idxmax()]
-    loaded = int(newest["loaded_us"])
-    out = []
-    if state.exists:
-        old = tuple(state.get)
-        if loaded <= int(old[0]):
-            return
-        out.append((int(key[0]), -1, *old[1:]))
-    new = tuple(_plain(newest[f.name], f.dataType) for f in CONTRIBUTION_FIELDS)
-    out.append((int(key[0]), 1, *new))
-    state.update((loaded, *new))
-    yield pd.DataFrame(out, columns=DELTA_SCHEMA.fieldNames())
-
-
-def contribution_deltas(enriched_stream: DataFrame) -> DataFrame:
-    """Signed contributions from a stream of enriched line versions (``matched`` marks
-    versions that enrichment keeps)."""
-    versions = enriched_stream.select(
-        "row_id",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
-        *CONTRIBUTION_COLUMNS,
-    )
-    return versions.groupBy("row_id").applyInPandasWithState(
-        _track, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+class ContributionLog(VersionLog):
+    """Current contribution of every line, as appended versions resolved on read."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, CONTRIBUTION_SCHEMA)
+
+    def previous(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Latest stored version of each key, as of the start of batch ``batch_id``."""
+        earlier = self.versions().where(F.col(BATCH) < F.lit(batch_id)).join(keys, "row_id", "left_semi")
+        return latest_per_key(earlier, "row_id", [F.col("loaded_at").desc(), F.col(BATCH).asc()]).drop(BATCH)
+
+    def deltas(self, newest: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """(winning new versions, signed deltas) for the newest version per key of a batch."""
+        prev = self.previous(newest.select("row_id"), batch_id)
+        p = prev.select("row_id", *[F.col(c).alias(f"_p_{c}") for c in ["loaded_at", *CONTRIBUTION_COLUMNS]])
+        joined = newest.join(p, "row_id", "left")
+        wins = joined.where(F.col("_p_loaded_at").isNull() | (F.col("loaded_at") > F.col("_p_loaded_at")))
+        plus = wins.select("row_id", F.lit(1).alias("sign"), *CONTRIBUTION_COLUMNS)
+        minus = wins.where(F.col("_p_loaded_at").isNotNull()).select(
+            "row_id", F.lit(-1).alias("sign"), *[F.col(f"_p_{c}").alias(c) for c in CONTRIBUTION_COLUMNS]
+        )
+        return wins.select(*CONTRIBUTION_SCHEMA.fieldNames()), plus.unionByName(minus)
 
 
 def scenario_statistic_deltas(deltas: DataFrame, modes: dict | None = None) -> DataFrame:
@@ -112,16 +94,15 @@ class DeltaLog:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
+        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
 
     def rows(self) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("_batch", T.LongType())])
+        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
         try:
             df = self.spark.read.schema(full).parquet(self.path)
         except AnalysisException:
             df = self.spark.createDataFrame([], full)
-        return df.dropDuplicates(["_batch", *self.keys])
+        return df.dropDuplicates([BATCH, *self.keys])
 
     def totals(self, sums: list[str]) -> DataFrame:
-        rows = self.rows()
-        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in sums])
+        return self.rows().groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in sums])
