@@ -117,7 +117,7 @@ def scenarios_from_candidates(candidates: DataFrame) -> DataFrame:
         F.avg("predicted_lead_time").alias("avg_predicted_lead_time"),
         F.coalesce(F.sum("adjusted_profit"), F.lit(0.0)).alias("total_adjusted_profit"),
         F.sum("units").cast("bigint").alias("total_units"),
-    )
+    ).select(*SCENARIO_COLUMNS)
 
 
 def scenario_statistics(enriched: DataFrame, modes: dict | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shipwise.operators.quantiles import exact_quantiles, lower_median, order_statistics
 
