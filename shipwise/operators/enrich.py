@@ -53,6 +53,13 @@ def check_assignment(products: DataFrame, factories: DataFrame) -> None:
         raise UnknownFactoryError(f"products assigned to factories missing from the factory table: {listed}")
 
 
+def check_dimensions(dims: Dimensions) -> None:
+    """Raise :class:`UnknownFactoryError` for an unknown assigned factory (uses the result
+    recorded on ``dims`` when there is one)."""
+    if dims.assignment_ok is not True:
+        check_assignment(dims.products, dims.factories)
+
+
 def assigned_locations(dims: Dimensions) -> DataFrame:
     """product_name -> (factory, factory_lat, factory_lon) for products with a factory."""
     return (
@@ -85,7 +92,7 @@ def enrich_order_lines(
     is a seeded draw per ``row_id``, so reruns and repartitioning reproduce it.
     """
     if check:
-        check_assignment(dims.products, dims.factories)
+        check_dimensions(dims)
     modes = modes or SHIP_MODES
     products = F.broadcast(assigned_locations(dims))
     dests = dims.destinations.select(

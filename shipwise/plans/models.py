@@ -19,7 +19,7 @@ from shipwise.operators import recommend as rc
 from shipwise.operators import scenarios as sc
 from shipwise.plans.common import DEFAULT_WEIGHT, dimensions, enriched_lines
 from shipwise.session import save, spread
-from shipwise.sources.tables import table_path
+from shipwise.sources.tables import table_identity
 
 MODEL_COLUMNS = ["row_id", "is_test", md.LABEL, *md.NUMERIC_FEATURES, *md.CATEGORICAL_FEATURES]
 INPUT_TABLES = ["order_lines", "products", "factories", "destinations"]
@@ -34,17 +34,6 @@ def modelling_table(enriched: DataFrame) -> DataFrame:
     return spread(save(md.modelling_rows(enriched).select(*MODEL_COLUMNS), "modelling_rows"))
 
 
-def _input_identity(spark: SparkSession, tables_dir: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [tables_dir]
-    for name in INPUT_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append((name, status.getLen(), status.getModificationTime()))
-    return tuple(parts)
-
-
 class TrainedModels:
     """The modelling table of one input, its feature encoding and the models fitted so far."""
 
@@ -88,7 +77,7 @@ _STORE_LOCK = threading.Lock()
 
 
 def trained_models(spark: SparkSession, tables_dir: str) -> TrainedModels:
-    key = _input_identity(spark, tables_dir)
+    key = table_identity(spark, tables_dir, INPUT_TABLES)
     with _STORE_LOCK:
         if key not in _STORE:
             _STORE[key] = TrainedModels(spark, tables_dir)

@@ -122,13 +122,21 @@ def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return df
 
 
+DIMENSION_TABLES = ["products", "factories", "destinations"]
+
+
 @dataclass(frozen=True)
 class Dimensions:
-    """The three lookup tables, each size-checked and broadcast when small."""
+    """The three lookup tables, each size-checked and broadcast when small.
+
+    ``assignment_ok`` records whether every assigned factory is in the factory table,
+    when that is already known (None: not checked yet).
+    """
 
     products: DataFrame
     factories: DataFrame
     destinations: DataFrame
+    assignment_ok: bool | None = None
 
     @staticmethod
     def of(products: DataFrame, factories: DataFrame, destinations: DataFrame) -> "Dimensions":
@@ -137,9 +145,36 @@ class Dimensions:
         )
 
 
-def load_dimensions(spark: SparkSession, tables_dir: str) -> Dimensions:
-    return Dimensions.of(
-        read_table(spark, tables_dir, "products"),
-        read_table(spark, tables_dir, "factories"),
-        read_table(spark, tables_dir, "destinations"),
-    )
+def table_identity(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
+    """Path, size and modification time of each named table: equal identities mean the
+    tables have not changed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts: list = [tables_dir]
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(parts)
+
+
+# Row counts and assignment check per dimension-table identity, so repeated jobs of a
+# session do not recount unchanged lookups.
+_DIMENSION_FACTS: dict[tuple, tuple[dict[str, int], bool]] = {}
+
+
+def load_dimensions(spark: SparkSession, tables_dir: str, max_rows: int = MAX_BROADCAST_ROWS) -> Dimensions:
+    tables = {name: read_table(spark, tables_dir, name) for name in DIMENSION_TABLES}
+    key = table_identity(spark, tables_dir, DIMENSION_TABLES)
+    if key not in _DIMENSION_FACTS:
+        rows = {name: df.count() for name, df in tables.items()}
+        unknown = (
+            tables["products"].where(F.col("factory").isNotNull())
+            .join(tables["factories"].select("factory"), "factory", "left_anti")
+            .limit(1)
+            .count()
+        )
+        _DIMENSION_FACTS[key] = (rows, unknown == 0)
+    rows, ok = _DIMENSION_FACTS[key]
+    hinted = {name: F.broadcast(df) if rows[name] <= max_rows else df for name, df in tables.items()}
+    return Dimensions(hinted["products"], hinted["factories"], hinted["destinations"], ok)
