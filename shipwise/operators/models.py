@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -186,6 +187,27 @@ class TreeModel:
         return scored.withColumn(output, F.when(self.spec.complete(), F.col("_pred_"))).drop(tmp, "_pred_")
 
 
+@dataclass(frozen=True)
+class ForestModel:
+    """A forest fitted as several sub-forests; its prediction is the mean over all trees."""
+
+    spec: FeatureSpec
+    parts: list  # (tree count, fitted MLlib forest)
+
+    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
+        tmp = "_features_"
+        scored = df.withColumn(tmp, self.spec.vector())
+        total = float(sum(n for n, _ in self.parts))
+        weighted = None
+        for i, (n, model) in enumerate(self.parts):
+            col = f"_pred_{i}_"
+            scored = model.setFeaturesCol(tmp).setPredictionCol(col).transform(scored)
+            term = F.col(col) * F.lit(n / total)
+            weighted = term if weighted is None else weighted + term
+        drop = [tmp] + [f"_pred_{i}_" for i in range(len(self.parts))]
+        return scored.withColumn(output, F.when(self.spec.complete(), weighted)).drop(*drop)
+
+
 def fit_forest(
     train: DataFrame,
     spec: FeatureSpec,
@@ -195,25 +217,41 @@ def fit_forest(
     seed: int = 42,
     max_bins: int = 32,
     max_memory_mb: int = 512,
-) -> TreeModel:
-    """Random forest: bootstrap samples, all features considered at every split, mean of trees."""
-    est = RandomForestRegressor(
-        featuresCol="_features_",
-        labelCol=label,
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=seed,
-        maxBins=max_bins,
-        cacheNodeIds=True,
-        # Histogram memory per task for one pass over a group of nodes: bounded so that
-        # several concurrent tasks fit an ordinary executor.
-        maxMemoryInMB=max_memory_mb,
-    )
-    model = est.fit(train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label)))
-    return TreeModel(spec, model)
+    concurrent_fits: int = 4,
+) -> ForestModel:
+    """Random forest: bootstrap samples, all features considered at every split, mean of trees.
+
+    The trees are grown as ``concurrent_fits`` independent sub-forests (seeds ``seed``,
+    ``seed + 1``, ...) fitted at the same time: MLlib grows a forest level by level with
+    driver-side split finding between passes, and concurrent fits keep the executors busy
+    during it. The mean over the sub-forests, weighted by their tree counts, is the mean
+    over all trees.
+    """
+    data = train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label))
+    parts = max(1, min(concurrent_fits, num_trees))
+    sizes = [num_trees // parts + (1 if i < num_trees % parts else 0) for i in range(parts)]
+
+    def fit(i: int):
+        est = RandomForestRegressor(
+            featuresCol="_features_",
+            labelCol=label,
+            numTrees=sizes[i],
+            maxDepth=max_depth,
+            featureSubsetStrategy="all",
+            subsamplingRate=1.0,
+            bootstrap=True,
+            seed=seed + i,
+            maxBins=max_bins,
+            cacheNodeIds=True,
+            # Histogram memory per task for one pass over a group of nodes: bounded so
+            # that several concurrent tasks fit an ordinary executor.
+            maxMemoryInMB=max_memory_mb,
+        )
+        return sizes[i], est.fit(data)
+
+    with ThreadPoolExecutor(max_workers=parts) as pool:
+        fitted = list(pool.map(fit, range(parts)))
+    return ForestModel(spec, fitted)
 
 
 def fit_boosting(
