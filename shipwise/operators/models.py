@@ -217,15 +217,15 @@ def fit_forest(
     seed: int = 42,
     max_bins: int = 32,
     max_memory_mb: int = 512,
-    concurrent_fits: int = 4,
+    concurrent_fits: int = 1,
 ) -> ForestModel:
     """Random forest: bootstrap samples, all features considered at every split, mean of trees.
 
-    The trees are grown as ``concurrent_fits`` independent sub-forests (seeds ``seed``,
-    ``seed + 1``, ...) fitted at the same time: MLlib grows a forest level by level with
-    driver-side split finding between passes, and concurrent fits keep the executors busy
-    during it. The mean over the sub-forests, weighted by their tree counts, is the mean
-    over all trees.
+    With ``concurrent_fits`` above 1 the trees are grown as that many independent
+    sub-forests (seeds ``seed``, ``seed + 1``, ...) fitted at the same time, and the mean
+    over the sub-forests, weighted by their tree counts, is the mean over all trees. That
+    helps small inputs, where MLlib's driver-side work between passes dominates; on
+    larger inputs one fit is faster and scores through a single model.
     """
     data = train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label))
     parts = max(1, min(concurrent_fits, num_trees))
