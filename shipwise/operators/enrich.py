@@ -94,7 +94,9 @@ def enrich_order_lines(
     if check:
         check_dimensions(dims)
     modes = modes or SHIP_MODES
-    products = F.broadcast(assigned_locations(dims))
+    located = assigned_locations(dims)
+    # At most one row per product: broadcast when the lookups were counted small.
+    products = F.broadcast(located) if dims.small else located
     dests = dims.destinations.select(
         "destination", F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon")
     )

@@ -105,7 +105,16 @@ def fit_features(
     categorical: list[str] = CATEGORICAL_FEATURES,
     max_categories: int = MAX_CATEGORIES,
 ) -> FeatureSpec:
-    """One aggregate over the training rows: means, population deviations, category sets."""
+    """Means, population deviations and category sets of the training rows.
+
+    Category counts are estimated first, so a column with too many categories fails before
+    any set of its values is gathered.
+    """
+    if categorical:
+        approx = train.agg(*[F.approx_count_distinct(c).alias(c) for c in categorical]).first()
+        for c in categorical:
+            if approx[c] > max_categories:
+                raise ValueError(f"{c} has about {approx[c]} categories; more than {max_categories}")
     aggs = []
     for c in numeric:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]

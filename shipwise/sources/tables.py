@@ -130,19 +130,21 @@ class Dimensions:
     """The three lookup tables, each size-checked and broadcast when small.
 
     ``assignment_ok`` records whether every assigned factory is in the factory table,
-    when that is already known (None: not checked yet).
+    when that is already known (None: not checked yet); ``small`` whether all three were
+    counted small enough to broadcast.
     """
 
     products: DataFrame
     factories: DataFrame
     destinations: DataFrame
     assignment_ok: bool | None = None
+    small: bool = False
 
     @staticmethod
-    def of(products: DataFrame, factories: DataFrame, destinations: DataFrame) -> "Dimensions":
-        return Dimensions(
-            small_dimension(products), small_dimension(factories), small_dimension(destinations)
-        )
+    def of(products: DataFrame, factories: DataFrame, destinations: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> "Dimensions":
+        rows = [products.count(), factories.count(), destinations.count()]
+        hinted = [F.broadcast(df) if n <= max_rows else df for df, n in zip((products, factories, destinations), rows)]
+        return Dimensions(*hinted, small=max(rows) <= max_rows)
 
 
 def table_identity(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
@@ -177,4 +179,5 @@ def load_dimensions(spark: SparkSession, tables_dir: str, max_rows: int = MAX_BR
         _DIMENSION_FACTS[key] = (rows, unknown == 0)
     rows, ok = _DIMENSION_FACTS[key]
     hinted = {name: F.broadcast(df) if rows[name] <= max_rows else df for name, df in tables.items()}
-    return Dimensions(hinted["products"], hinted["factories"], hinted["destinations"], ok)
+    small = max(rows.values()) <= max_rows
+    return Dimensions(hinted["products"], hinted["factories"], hinted["destinations"], ok, small)
