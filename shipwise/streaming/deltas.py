@@ -53,7 +53,7 @@ class ContributionLog(VersionLog):
 
     def previous(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """Latest stored version of each key, as of the start of batch ``batch_id``."""
-        earlier = self.versions().where(F.col(BATCH) < F.lit(batch_id)).join(keys, "row_id", "left_semi")
+        earlier = self.versions(before=batch_id).join(keys, "row_id", "left_semi")
         return latest_per_key(earlier, "row_id", [F.col("loaded_at").desc(), F.col(BATCH).asc()]).drop(BATCH)
 
     def deltas(self, newest: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
