@@ -258,6 +258,8 @@ def fit_forest(
         )
         return sizes[i], est.fit(data)
 
+    if parts == 1:
+        return ForestModel(spec, [fit(0)])
     with ThreadPoolExecutor(max_workers=parts) as pool:
         fitted = list(pool.map(fit, range(parts)))
     return ForestModel(spec, fitted)
