@@ -34,7 +34,7 @@ from shipwise.llm.arrow import batch_of
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 """How byte-level BPE vocabularies of this family cut a text before merging."""
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 """Encodings a Python worker keeps; when there are more, it starts anew."""
 
 
@@ -211,7 +211,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         bpe = encoder(vocabulary or vocabulary_path())
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            for part in groups(texts):
+            for part in groups(texts, 1_000_000):
                 packed = bpe.encode(texts[part])
                 ids = batch.column(0)[part.start : part.stop]
                 sizes = pa.array([len(p) // 4 for p in packed], pa.int64())
