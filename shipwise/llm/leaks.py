@@ -71,31 +71,40 @@ class ItemIndex:
         }
         self.starts = np.zeros((len(self.sizes), len(self.numbers) + 1), np.uint32)
         self.hashes: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        begun = defaultdict(list)
         for i, item in enumerate(self.items):
             size = self.window(len(item))
             rarest = np.argsort(common[item[: len(item) - size + 1]], kind="stable")[:STARTS]
             for r in range(REPEATS):
                 start = int(rarest[r % len(rarest)])
-                self.hashes[r, size][int(self.walk(item, np.array([start]), r, size)[0])].append((i, start))
+                codes = [int(code[0]) for _, code in self.walk(item, np.array([start]), r, size)]
+                self.hashes[r, size][codes[-1]].append((i, start))
+                begun[r, size].append(codes)
                 self.starts[self.sizes.index(size), item[start]] |= np.uint32(1 << r)
         self.hashes = {key: dict(own) for key, own in self.hashes.items()}
-        self.codes = {key: np.array(sorted(own)) for key, own in self.hashes.items()}
+        self.codes = {key: [np.unique(codes) for codes in zip(*own)] for key, own in begun.items()}
 
     @staticmethod
     def window(words: int) -> int:
         """The window of an item: the power of two that is at most three quarters of it."""
         return 1 << int(np.log2(max(4, 0.75 * words)))
 
-    def walk(self, words: np.ndarray, starts: np.ndarray, r: int, size: int) -> np.ndarray:
-        """The sampled outputs of the walks from ``starts``, as one number each."""
-        sampled = set(self.sampled[r, size].tolist())
-        at, code = starts.copy(), words[starts].astype(np.int64)
-        for step in range(max(sampled) + 1):
+    def walk(self, words: np.ndarray, starts: np.ndarray, r: int, size: int, codes=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Walk from ``starts``. After each sampled output, give the starts and their hashes
+        so far; with ``codes``, walk on only from those with a hash in there."""
+        sampled = self.sampled[r, size].tolist()
+        at, code = starts, words[starts].astype(np.int64)
+        for step in range(sampled[-1] + 1):
             here = np.where(at < len(words), words[np.minimum(at, len(words) - 1)], 0)
+            at = at + self.bits[r, step, here & 1023]
             if step in sampled:
                 code = code * 1_000_003 + here
-            at += self.bits[r, step, here & 1023]
-        return code
+                if codes is not None:
+                    known = np.isin(code, codes[sampled.index(step)])
+                    starts, at, code = starts[known], at[known], code[known]
+                yield starts, code
+            if not len(at):
+                return
 
     def candidates(self, words: np.ndarray) -> list[tuple[int, int]]:
         """Where items would start in ``words``, and which; sorted."""
@@ -107,10 +116,9 @@ class ItemIndex:
             for r in range(REPEATS):
                 own = at[flags >> r & 1 > 0]
                 if len(own):
-                    codes = self.walk(words, own, r, size)
-                    hit = np.isin(codes, self.codes[r, size])
-                    for position, code in zip(own[hit].tolist(), codes[hit].tolist()):
-                        found.update((position - start, item) for item, start in self.hashes[r, size][code])
+                    *_, (hits, codes) = self.walk(words, own, r, size, self.codes[r, size])
+                    for position, code in zip(hits.tolist(), codes.tolist()):
+                        found.update((position - start, item) for item, start in self.hashes[r, size].get(code, ()))
         return sorted(found)
 
     def matches(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
@@ -129,7 +137,10 @@ class ItemIndex:
             most = int(MAX_EDITS * len(own))
             first = int(ends[text]) - len(texts[text]) - 1
             low = max(first, start - most)
-            edits, begin, end = closest(own, words[low : min(int(ends[text]) - 1, start + len(own) + most)])
+            around = words[low : min(int(ends[text]) - 1, start + len(own) + most)]
+            if len(set(own.tolist()) - set(around.tolist())) > most:
+                continue  # every missing word is an edit
+            edits, begin, end = closest(own, around)
             if edits <= most:
                 place = (edits, low - first + begin, end - begin)
                 best[text, item] = min(best.get((text, item), place), place)
