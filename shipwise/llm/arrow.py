@@ -16,7 +16,8 @@ def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per row: the bytes of ``values[bounds[i]:bounds[i + 1]]``."""
     data = np.ascontiguousarray(values)
-    offsets = (np.asarray(bounds, np.int64) * data.itemsize).astype(np.int32)
+    width = data.itemsize * int(np.prod(data.shape[1:]))
+    offsets = (np.asarray(bounds, np.int64) * width).astype(np.int32)
     return pa.Array.from_buffers(
         pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())]
     )

@@ -21,6 +21,7 @@ over its tokens. So training and scoring run over distinct words:
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,9 +46,10 @@ INDEXED_TOKENS = 3_000_000
 
 
 def word_index(docs: DataFrame, learn: Column) -> DataFrame:
-    """One row per block of documents and word: ``word``, the documents holding it and its
-    occurrences in each (packed 64-bit and 32-bit integers), and ``learned``, the
-    occurrences in documents for which ``learn`` holds."""
+    """One row per block of documents and word: ``block``, ``word``, the documents holding
+    it and its occurrences in each (packed 64-bit and 32-bit integers), and ``learned``,
+    the occurrences in documents for which ``learn`` holds. Write it before reading it
+    twice: blocks get random numbers."""
 
     def emit(ids: list[np.ndarray], doc_ids: list[int], learned: list[bool], words: dict) -> pa.RecordBatch:
         count = len(doc_ids)
@@ -58,12 +60,13 @@ def word_index(docs: DataFrame, learn: Column) -> DataFrame:
         seen = np.add.reduceat(times * np.array(learned)[document], bounds[:-1])
         return batch_of(
             [
+                np.full(len(words), int.from_bytes(os.urandom(7))),
                 pa.array(list(words), pa.binary()),
                 binary_column(np.array(doc_ids, np.int64)[document], bounds),
                 binary_column(times.astype(np.int32), bounds),
                 pa.array(seen, pa.int64()),
             ],
-            ["word", "docs", "times", "learned"],
+            ["block", "word", "docs", "times", "learned"],
         )
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +93,7 @@ def word_index(docs: DataFrame, learn: Column) -> DataFrame:
     chosen = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary"), learn.alias("learn")
     )
-    return chosen.mapInArrow(index, "word binary, docs binary, times binary, learned long")
+    return chosen.mapInArrow(index, "block long, word binary, docs binary, times binary, learned long")
 
 
 def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -221,23 +224,28 @@ class NodeTable:
         return np.add.reduceat(self.log10_next(distinct)[inverse], starts)
 
 
-def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum what each word adds to its documents, for as many occurrences at a time as fit."""
+def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum what words add to their documents: one row per block, for as many occurrences at
+    a time as fit."""
     held: list[tuple] = []
 
     def emit() -> pa.RecordBatch:
-        docs, times, values = (np.concatenate(x) for x in zip(*held))
+        blocks, docs, values = (np.concatenate(x) for x in zip(*held))
         held.clear()
-        distinct, inverse = np.unique(docs, return_inverse=True)
-        sums = [np.bincount(inverse, times * v, len(distinct)) for v in (1, values[:, 0] > 0, values[:, 1], values[:, 2])]
-        return batch_of([distinct, sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2], sums[3]], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        block_ids, block = np.unique(blocks, return_inverse=True)
+        doc_ids, doc = np.unique(docs, return_inverse=True)
+        keys, place = np.unique(block * len(doc_ids) + doc, return_inverse=True)
+        sums = np.column_stack([np.bincount(place, v, len(keys)) for v in values.T])
+        bounds = np.searchsorted(keys // len(doc_ids), np.arange(len(block_ids) + 1))
+        return batch_of([block_ids, binary_column(doc_ids[keys % len(doc_ids)], bounds), binary_column(sums, bounds)], ["block", "docs", "sums"])
 
     size = 0
     for batch in batches:
-        docs, sizes = joined_binary(batch.column(0), np.int64)
-        times, _ = joined_binary(batch.column(1), np.int32)
-        values = np.column_stack([batch.column(i).to_numpy() for i in (2, 3, 4)])
-        held.append((docs, times, np.repeat(values, sizes, axis=0)))
+        docs, sizes = joined_binary(batch.column(1), np.int64)
+        times, _ = joined_binary(batch.column(2), np.int32)
+        known, base, score = (batch.column(i).to_numpy() for i in (3, 4, 5))
+        values = np.repeat(np.column_stack([np.ones(len(known)), known > 0, base, score]), sizes, axis=0)
+        held.append((np.repeat(batch.column(0).to_numpy(), sizes), docs, values * times[:, None]))
         size += len(docs)
         if size >= 2_000_000:
             yield emit()
@@ -246,6 +254,30 @@ def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield emit()
 
 
+def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the rows of each block; they come sorted by block. A block's documents have at
+    most ``INDEXED_TOKENS`` entries, so one block fits in memory."""
+    held: list[tuple] = []
+    current = None
+
+    def emit() -> pa.RecordBatch:
+        docs = np.concatenate([np.frombuffer(d, np.int64) for d, _ in held])
+        sums = np.concatenate([np.frombuffer(v).reshape(-1, 4) for _, v in held])
+        held.clear()
+        doc_ids, doc = np.unique(docs, return_inverse=True)
+        tokens, known, base, score = (np.bincount(doc, v, len(doc_ids)) for v in sums.T)
+        return batch_of([doc_ids, tokens.astype(np.int64), known.astype(np.int64), base, score], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    for batch in batches:
+        for block, docs, sums in rows(batch):
+            if held and block != current:
+                yield emit()
+            current = block
+            held.append((docs, sums))
+    if held:
+        yield emit()
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Log10 probabilities of whole texts under a model learned from those where ``learn`` holds.
 
@@ -271,9 +303,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             yield batch_of([*batch.columns, np.log10((n + 1) / size), scores], ["word", "n", "base", "score"])
 
     scored = counts.mapInArrow(score, "word binary, n long, base double, score double")
-    sums = index.join(scored, "word").select("docs", "times", F.col("n").cast("double"), "base", "score").mapInArrow(
-        _document_sums, "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    )
+    added = index.join(scored, "word").select("block", "docs", "times", "n", "base", "score")
+    by_block = added.mapInArrow(_block_sums, "block long, docs binary, sums binary").repartition("block").sortWithinPartitions("block")
+    sums = by_block.mapInArrow(_document_sums, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return (
         sums.groupBy("doc_id")
         .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
