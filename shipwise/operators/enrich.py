@@ -45,12 +45,12 @@ def check_assignment(products: DataFrame, factories: DataFrame) -> None:
         products.where(F.col("factory").isNotNull())
         .join(factories.select("factory"), "factory", "left_anti")
         .select("product_name", "factory")
-        .limit(20)
-        .collect()
     )
-    if missing:
-        listed = ", ".join(f"{r.product_name!r} -> {r.factory!r}" for r in missing)
-        raise UnknownFactoryError(f"products assigned to factories missing from the factory table: {listed}")
+    total = missing.count()
+    if total:
+        listed = ", ".join(f"{r.product_name!r} -> {r.factory!r}" for r in missing.orderBy("product_name").limit(20).collect())
+        more = f" and {total - 20} more" if total > 20 else ""
+        raise UnknownFactoryError(f"{total} products assigned to factories missing from the factory table: {listed}{more}")
 
 
 def check_dimensions(dims: Dimensions) -> None:
@@ -166,7 +166,7 @@ def assignment_check(products: DataFrame, factories: DataFrame, lines: DataFrame
 
 def _fold(col):
     """Trim white space at both ends and lower-case: the near-match normal form."""
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 KEY_COLUMNS = ["product_name", "destination", "ship_mode"]

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwise.session import save
+
 
 def _rank_intervals(long_df: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
     keys = list(keys)
@@ -30,6 +32,9 @@ def _rank_intervals(long_df: DataFrame, keys: Sequence[str], value: str) -> tupl
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_id"), 33))
     )
+    # Read twice below. Sorted again, the values could fall into other partitions, so the
+    # sorted ones are written once.
+    ranked = save(ranked, "ranked_values")
     blocks = ranked.groupBy(*keys, "_part").agg(F.sum("_c").alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))

@@ -67,12 +67,13 @@ def recommend(scored: DataFrame, products: DataFrame, by: Sequence[str] = ("prod
     current = products.where(F.col("factory").isNotNull()).select(
         "product_name", F.col("factory").alias("current_factory")
     )
-    rows = scored.join(F.broadcast(current), "product_name")
+    rows = scored.join(current, "product_name")
     win = Window.partitionBy(*by)
+    is_cur = F.col("factory") == F.col("current_factory")
+    # Where all scores are NULL, the product stays where it is.
     best_order = Window.partitionBy(*by).orderBy(
-        F.col("combined_score").desc_nulls_last(), F.col("factory")
+        F.col("combined_score").desc_nulls_last(), F.when(F.col("combined_score").isNull(), ~is_cur), F.col("factory")
     )
-    is_cur = F.col("factory") == F.col("current_factory")
     rows = (
         rows.withColumn("_rank", F.row_number().over(best_order))
         .withColumn("_l_cur", F.max(F.when(is_cur, F.col("avg_predicted_lead_time"))).over(win))
@@ -175,6 +176,51 @@ def priority_weight_sweep(scenarios: DataFrame, products: DataFrame, steps: int
     return recommend(scored, products, by=("w", "product_name"))
 
 
+def classified_weight_sweep(scenarios: DataFrame, products: DataFrame, threshold: float = -5.0, steps: int = 20) -> DataFrame:
+    """The weight sweep with the risk class of every move (NULL for products that stay)."""
+    sweep = priority_weight_sweep(scenarios, products, steps)
+    return sweep.withColumn("risk_class", F.when(F.col("reassignment_needed"), risk_class(threshold)))
+
+
+def weight_summary(classified: DataFrame) -> DataFrame:
+    """Products, moves, coverage % and moves per risk class for every weight."""
+    moved = F.col("reassignment_needed")
+    count = lambda cond: F.count(F.when(cond, 1)).cast("bigint")
+    return classified.groupBy("w").agg(
+        F.count(F.lit(1)).cast("bigint").alias("products"),
+        count(moved).alias("moves"),
+        F.try_divide(F.count(F.when(moved, 1)) * F.lit(100.0), F.count(F.lit(1))).alias("coverage_pct"),
+        count(F.col("risk_class") == "high_risk").alias("high_risk"),
+        count(F.col("risk_class") == "safe").alias("safe"),
+    )
+
+
+def factory_volumes(enriched: DataFrame, recs: DataFrame, factories: DataFrame) -> DataFrame:
+    """Lines and units per factory now, and if every recommendation were applied.
+
+    Lines are summed per product first, so the moves work on a handful of rows.
+    """
+    made = enriched.groupBy("product_name", "factory").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")
+    )
+    moved = made.join(recs.select("product_name", "recommended_factory"), "product_name", "left")
+    places = F.array(
+        F.struct(F.col("factory"), F.lit("current").alias("when")),
+        F.struct(F.coalesce("recommended_factory", "factory").alias("factory"), F.lit("new").alias("when")),
+    )
+    volumes = moved.select("lines", "units", F.explode(places).alias("at")).groupBy(F.col("at.factory").alias("factory")).agg(
+        *(
+            F.sum(F.when(F.col("at.when") == when, F.col(what))).alias(f"{when}_{what}")
+            for when in ("current", "new")
+            for what in ("lines", "units")
+        )
+    )
+    counts = ["current_lines", "current_units", "new_lines", "new_units"]
+    return factories.select("factory").join(volumes, "factory", "left").select(
+        "factory", *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts)
+    )
+
+
 def risk_threshold_sweep(recs: DataFrame, low: int = -50, high: int = 0) -> DataFrame:
     """High-risk and safe move counts for every integer threshold from ``low`` to ``high``.
 

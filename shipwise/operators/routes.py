@@ -84,6 +84,17 @@ def _fit_best(points: DataFrame, k: int, starts: int, seed: int, max_iter: int):
     return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
+def _one_place_each(points: DataFrame, k: int) -> DataFrame:
+    """``k`` clusters where routes lie on at most ``k`` places: one for each place, and the
+    rest for single routes that share one."""
+    shared = Window.partitionBy(*Z_COLUMNS).orderBy(*ROUTE_KEYS)
+    first = points.withColumn("_copy", F.row_number().over(shared))
+    order = Window.orderBy((F.col("_copy") > 1).cast("int"), *Z_COLUMNS, *ROUTE_KEYS)
+    numbered = first.withColumn("_n", F.row_number().over(order) - 1)
+    place = F.min("_n").over(Window.partitionBy(*Z_COLUMNS))
+    return numbered.select(*ROUTE_KEYS, F.when(F.col("_n") < k, F.col("_n")).otherwise(place).cast("int").alias("cluster"))
+
+
 def cluster_routes(
     profile: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, max_iter: int = 300
 ) -> DataFrame:
@@ -103,7 +114,9 @@ def cluster_routes(
     points = complete.withColumn("features", array_to_vector(F.array(*Z_COLUMNS)))
     n = points.count()
     k_eff = min(k, n)
-    if k_eff >= 2:
+    if points.select(*Z_COLUMNS).distinct().count() <= k_eff:
+        clustered = _one_place_each(points, k_eff)
+    elif k_eff >= 2:
         model = _fit_best(points, k_eff, starts, seed, max_iter)
         clustered = model.transform(points).select(*ROUTE_KEYS, F.col("cluster").cast("int"))
     else:

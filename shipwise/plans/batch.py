@@ -217,3 +217,10 @@ def risk_threshold_sweep(spark: SparkSession, tables_dir: str, w: float = DEFAUL
 def recommendation_flip_points(spark: SparkSession, tables_dir: str, steps: int = 20) -> DataFrame:
     """Weights at which each product's recommended factory changes."""
     return rc.recommendation_flip_points(priority_weight_sweep(spark, tables_dir, steps))
+
+
+def factory_volume_after_moves(spark: SparkSession, tables_dir: str, w: float = DEFAULT_WEIGHT) -> DataFrame:
+    """Lines and units per factory now and if every recommendation were applied."""
+    dims = dimensions(spark, tables_dir)
+    recs = formula_recommendations(spark, tables_dir, w)
+    return rc.factory_volumes(enriched_lines(spark, tables_dir, dims), recs, dims.factories)

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from shipwise.operators import models as md
 from shipwise.operators import recommend as rc
 from shipwise.operators import scenarios as sc
-from shipwise.plans.common import DEFAULT_WEIGHT, dimensions, enriched_lines
-from shipwise.session import save, spread
+from shipwise.plans.common import DEFAULT_THRESHOLD, DEFAULT_WEIGHT, dimensions, enriched_lines
+from shipwise.session import save
 from shipwise.sources.tables import table_identity
 
 MODEL_COLUMNS = ["row_id", "is_test", md.LABEL, *md.NUMERIC_FEATURES, *md.CATEGORICAL_FEATURES]
+ROWS_PER_PARTITION = 250_000
 INPUT_TABLES = ["order_lines", "products", "factories", "destinations"]
 
 
@@ -30,8 +31,14 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def modelling_table(enriched: DataFrame) -> DataFrame:
-    """Write the modelling rows once; every fit and every boosting stage reads the file."""
-    return spread(save(md.modelling_rows(enriched).select(*MODEL_COLUMNS), "modelling_rows"))
+    """Write the modelling rows once; every fit and every boosting stage reads the file.
+
+    The forest's bootstrap depends on where rows lie, so rows are dealt by ``row_id`` into
+    a number of partitions that depends on the rows alone, and sorted within them.
+    """
+    rows = save(md.modelling_rows(enriched).select(*MODEL_COLUMNS), "modelling_rows")
+    partitions = max(8, rows.count() // ROWS_PER_PARTITION)
+    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
 
 
 class TrainedModels:
@@ -47,6 +54,7 @@ class TrainedModels:
         self._models: dict[str, object] = {}
         self._metrics: DataFrame | None = None
         self._best: str | None = None
+        self._scenarios: DataFrame | None = None
         self._lock = threading.Lock()
 
     def model(self, name: str):
@@ -71,6 +79,13 @@ class TrainedModels:
         self.metrics()
         return self.model(self._best)
 
+    def scenarios(self) -> DataFrame:
+        """The scenarios under the best model, scored once and written."""
+        if self._scenarios is None:
+            candidates = sc.candidate_lines(self.enriched, self.dims.factories, md.model_scorer(self.best_model()))
+            self._scenarios = save(sc.scenarios_from_candidates(candidates), "model_scenarios")
+        return self._scenarios
+
 
 _STORE: dict[tuple, TrainedModels] = {}
 _STORE_LOCK = threading.Lock()
@@ -112,7 +127,7 @@ def model_candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.scenarios_from_candidates(model_candidate_scores(spark, tables_dir))
+    return trained_models(spark, tables_dir).scenarios()
 
 
 def factory_reallocation(spark: SparkSession, tables_dir: str, w: float = DEFAULT_WEIGHT) -> DataFrame:
@@ -121,8 +136,7 @@ def factory_reallocation(spark: SparkSession, tables_dir: str, w: float = DEFAUL
     Writes the enriched lines, the model metrics, the scenarios and the recommendations.
     """
     t = trained_models(spark, tables_dir)
-    scenarios = save(model_scenarios(spark, tables_dir), "model_scenarios")
-    return save(rc.recommendations(scenarios, t.dims.products, w), "recommendations")
+    return save(rc.recommendations(t.scenarios(), t.dims.products, w), "recommendations")
 
 
 def model_holdout_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,3 +151,19 @@ def model_holdout_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def model_reallocation_sweep(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Model-based recommendations with risk class for every priority weight.
+
+    The orders are scored once; all weights are decided from the written scenarios.
+    """
+    t = trained_models(spark, tables_dir)
+    return save(rc.classified_weight_sweep(t.scenarios(), t.dims.products, threshold), "recommendation_sweep")
+
+
+def model_reallocation_summary(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per priority weight: coverage, moves by risk, and the model behind them with its fit."""
+    t = trained_models(spark, tables_dir)
+    best = t.metrics().where("is_best").select(F.col("model").alias("best_model"), F.col("r2").alias("confidence_r2"))
+    return rc.weight_summary(model_reallocation_sweep(spark, tables_dir, threshold)).crossJoin(best)

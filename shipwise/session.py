@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,14 @@ def work_dir(spark: SparkSession) -> str:
 
     Tables the jobs write (current lines, enriched lines, metrics, stream logs) go below
     it, so every executor can read them back after a failure. The setting is read from
-    the session; a session without one is a configuration error on a cluster.
+    the session. Without one, a local session gets a temporary folder, and a cluster an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not configured and re.match(r"local(\[|$)", context.master):
+        # One machine: any folder of its own will do.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shipwise-"))
+        configured = context.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

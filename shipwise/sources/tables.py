@@ -148,15 +148,19 @@ class Dimensions:
 
 
 def table_identity(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
-    """Path, size and modification time of each named table: equal identities mean the
-    tables have not changed."""
+    """The application, and path, size and modification time of every file of each named
+    table: equal identities mean the tables have not changed in this application."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts: list = [tables_dir]
+    parts: list = [spark.sparkContext.applicationId, tables_dir]
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append((name, status.getLen(), status.getModificationTime()))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        parts.append((name, tuple(sorted(found))))
     return tuple(parts)
 
 

@@ -18,12 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from shipwise.functions import SHIP_MODES, ship_mode_base_days, ship_mode_km_per_day
 from shipwise.operators.scenarios import statistic_aggregates
 from shipwise.operators.versions import latest_per_key
-from shipwise.streaming.tables import BATCH, VersionLog
+from shipwise.streaming.tables import BATCH, VersionLog, _fs
 
 CONTRIBUTION_FIELDS = [
     T.StructField("matched", T.BooleanType()),
@@ -98,10 +97,8 @@ class DeltaLog:
 
     def rows(self) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            df = self.spark.createDataFrame([], full)
+        fs, path = _fs(self.spark, self.path)
+        df = self.spark.read.schema(full).parquet(self.path) if fs.exists(path) else self.spark.createDataFrame([], full)
         return df.dropDuplicates([BATCH, *self.keys])
 
     def totals(self, sums: list[str]) -> DataFrame:
