@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.llm.arrow import batch_of, rows
+from shipwise.session import save
 
 WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-SUSPECTS = 1_000
+SUSPECTS = 200
 AROUND = 6
 """Words on either side of a suspect in a training sequence."""
 
@@ -65,9 +66,11 @@ class ToxicityModel:
         return both[:, 1] / both.sum(axis=1)
 
 
-def _gradient(words: np.ndarray, labels: np.ndarray, emit: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient of the mean log likelihood of equally long labelled sequences."""
+def _gradient(words: np.ndarray, labels: np.ndarray, times: np.ndarray, emit: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of the mean log likelihood of equally long labelled sequences,
+    each of which occurs ``times`` times."""
     count, length = words.shape
+    total = times.sum()
     own = np.exp(np.stack([np.zeros(words.shape), emit[words]], axis=2))
     move = np.exp(step)
     forward, backward = np.empty((length, count, 2)), np.ones((length, count, 2))
@@ -80,22 +83,24 @@ def _gradient(words: np.ndarray, labels: np.ndarray, emit: np.ndarray, step: np.
         backward[t] = state / state.sum(axis=1, keepdims=True)
     single = forward * backward
     toxic = (single[..., 1] / single.sum(axis=2)).T
-    d_emit = np.bincount(words.ravel(), (labels - toxic).ravel(), len(emit))
+    d_emit = np.bincount(words.ravel(), ((labels - toxic) * times[:, None]).ravel(), len(emit))
     d_step = np.zeros((2, 2))
     for t in range(1, length):
         pair = forward[t - 1][:, :, None] * move * (own[:, t] * backward[t])[:, None, :]
-        d_step -= (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-    np.add.at(d_step, (labels[:, :-1].ravel(), labels[:, 1:].ravel()), 1)
-    return d_emit / count, d_step / count
+        d_step -= (pair * (times / pair.sum(axis=(1, 2)))[:, None, None]).sum(axis=0)
+    np.add.at(d_step, (labels[:, :-1].ravel(), labels[:, 1:].ravel()), np.repeat(times, length - 1))
+    return d_emit / total, d_step / total
 
 
-def _fit(words: np.ndarray, labels: np.ndarray, size: int, rounds: int = 300) -> tuple[np.ndarray, np.ndarray]:
+def _fit(words: np.ndarray, labels: np.ndarray, size: int, rounds: int = 120) -> tuple[np.ndarray, np.ndarray]:
     """Maximum likelihood weights with a small penalty on their squares, by Adam."""
+    both, times = np.unique(np.hstack([words, labels]), axis=0, return_counts=True)  # most recur
+    words, labels = np.hsplit(both, 2)
     weights = np.zeros(size + 4)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for i in range(1, rounds + 1):
         emit, step = weights[:size], weights[size:].reshape(2, 2)
-        d_emit, d_step = _gradient(words, labels, emit, step)
+        d_emit, d_step = _gradient(words, labels, times, emit, step)
         slope = np.concatenate([d_emit, d_step.ravel()]) - 1e-5 * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights + 0.1 * (mean / (1 - 0.9**i)) / (np.sqrt(square / (1 - 0.99**i)) + 1e-8)
@@ -130,7 +135,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
     share = min(1.0, sample_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < share * 1_000_000)
-    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = save(texts.select("toxic", "text"), "toxicity_sample")  # read three times
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
