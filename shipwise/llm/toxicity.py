@@ -14,6 +14,7 @@ which a matrix power does at once, so a text costs as much as it has suspects.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -140,28 +141,32 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            documents = defaultdict(Counter)
             for toxic, text in rows(batch):
-                words = list(set(WORDS.findall(text.lower())))
-                yield batch_of([pa.array([toxic] * len(words), pa.int32()), pa.array(words, pa.string())], ["toxic", "word"])
+                documents[toxic].update(set(WORDS.findall(text.lower())))
+            for toxic, words in documents.items():
+                columns = [pa.array([toxic] * len(words), pa.int32()), pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())]
+                yield batch_of(columns, ["toxic", "word", "n"])
 
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return None
-    seen = texts.mapInArrow(distinct, "toxic int, word string").groupBy("word").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
+    seen = texts.mapInArrow(distinct, "toxic int, word string, n long").groupBy("word").agg(
+        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
+        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
     )
     ratio = F.log((F.col("bad") + 0.5) / sizes[1]) - F.log((F.col("good") + 0.5) / sizes[0])
     suspects = seen.where((F.col("bad") >= 2) & (ratio > 1)).orderBy((F.col("bad") * ratio).desc(), "word").limit(SUSPECTS)
     numbers = {r["word"]: i + 1 for i, r in enumerate(suspects.collect())}
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["toxic", "around"]
         for batch in batches:
-            for toxic, text in rows(batch):
+            around = []
+            for _, text in rows(batch):
                 words = np.array([0] * AROUND + [numbers.get(w, 0) for w in WORDS.findall(text.lower())] + [0] * AROUND)
                 hits = np.flatnonzero(words)[:50]  # as many of a text's suspects as training needs
-                windows = [words[i - AROUND : i + AROUND + 1].tolist() for i in hits] or [[0] * (2 * AROUND + 1)]
-                yield batch_of([pa.array([toxic], pa.int32()), pa.array([windows], pa.list_(pa.list_(pa.int64())))], names)
+                around.append([words[i - AROUND : i + AROUND + 1].tolist() for i in hits] or [[0] * (2 * AROUND + 1)])
+            yield batch_of([batch.column(0), pa.array(around, pa.list_(pa.list_(pa.int64())))], ["toxic", "around"])
 
     found = texts.mapInArrow(chains, "toxic int, around array<array<long>>").collect()
     toxic = np.array([r["toxic"] == 1 for r in found])
