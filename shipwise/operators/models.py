@@ -5,9 +5,9 @@
   are standardised with training mean and population deviation, and every categorical
   value seen in training gets one indicator (NULL is a category, unseen values encode as
   all zeros). Fitting them is one aggregate over the training rows.
-* Least squares solves the normal equations: one distributed aggregate builds ``X'X`` and
-  ``X'y`` (a p x p matrix with p about 30, whatever the row count) and the driver takes
-  the minimum-norm solution. Full one-hot blocks next to an intercept are collinear by
+* Least squares solves the normal equations: one distributed aggregate over the non-zero
+  features of each row builds ``X'X`` and ``X'y`` (p x p with p about 30, whatever the row
+  count) and the driver takes the minimum-norm solution. Full one-hot blocks next to an intercept are collinear by
   construction; the pseudo-inverse gives the unique least-squares fitted values, where an
   iterative solver would only approach them.
 * The forest and the boosted trees are Spark MLlib estimators.
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.functions import seeded_uniform
+from shipwise.session import save
 
 NUMERIC_FEATURES = ["distance_km", "units", "sales"]
 CATEGORICAL_FEATURES = ["division", "ship_mode", "region", "factory"]
@@ -33,8 +34,6 @@ MODEL_NAMES = ["Linear Regression", "Random Forest", "Gradient Boosting"]
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
-# A one-hot block larger than this signals a key column used as a category by mistake.
-MAX_CATEGORIES = 10_000
 
 
 def holdout_flag(key: Column, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> Column:
@@ -72,8 +71,8 @@ class FeatureSpec:
             out += [f"{c}={v}" for v in self.categories[c]]
         return out
 
-    def columns(self) -> list[Column]:
-        """Feature expressions in a fixed order; a NULL numeric gives a NULL feature."""
+    def scaled(self) -> list[Column]:
+        """The standardised numeric features; a NULL stays NULL."""
         cols = []
         for c in self.numeric:
             std = self.stds[c]
@@ -81,12 +80,31 @@ class FeatureSpec:
                 cols.append((F.col(c).cast("double") - F.lit(self.means[c])) / F.lit(std))
             else:
                 cols.append(F.when(F.col(c).isNotNull(), F.lit(0.0)))
+        return cols
+
+    def columns(self) -> list[Column]:
+        """All feature expressions in a fixed order."""
+        cols = self.scaled()
         for c in self.categorical:
             for v in self.categories[c]:
                 hit = F.col(c).isNull() if v is None else F.coalesce(F.col(c) == F.lit(v), F.lit(False))
                 cols.append(hit.cast("double"))
         return cols
 
+    def nonzero(self) -> Column:
+        """A training row's non-zero features as an array of (position in ``names``, value)."""
+        cells = [F.struct(F.lit(i).alias("at"), c.alias("x")) for i, c in enumerate(self.scaled())]
+        start = len(cells)
+        for c in self.categorical:
+            known = [v for v in self.categories[c] if v is not None]
+            # A NULL category comes after all others.
+            at = F.when(F.col(c).isNull(), start + len(known)).otherwise(
+                F.array_position(F.array(*map(F.lit, known)).cast("array<string>"), F.col(c)).cast("int") - 1 + start
+            )
+            cells.append(F.struct(at.alias("at"), F.lit(1.0).alias("x")))
+            start += len(self.categories[c])
+        return F.array(*cells)
+
     def complete(self) -> Column:
         """True when every numeric input is present."""
         cond = F.lit(True)
@@ -103,18 +121,8 @@ def fit_features(
     train: DataFrame,
     numeric: list[str] = NUMERIC_FEATURES,
     categorical: list[str] = CATEGORICAL_FEATURES,
-    max_categories: int = MAX_CATEGORIES,
 ) -> FeatureSpec:
-    """Means, population deviations and category sets of the training rows.
-
-    Category counts are estimated first, so a column with too many categories fails before
-    any set of its values is gathered.
-    """
-    if categorical:
-        approx = train.agg(*[F.approx_count_distinct(c).alias(c) for c in categorical]).first()
-        for c in categorical:
-            if approx[c] > max_categories:
-                raise ValueError(f"{c} has about {approx[c]} categories; more than {max_categories}")
+    """Means, population deviations and category sets of the training rows."""
     aggs = []
     for c in numeric:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
@@ -129,8 +137,6 @@ def fit_features(
         values: list[str | None] = list(row[f"v_{c}"] or [])
         if row[f"n_{c}"]:
             values.append(None)
-        if len(values) > max_categories:
-            raise ValueError(f"{c} has {len(values)} categories; more than {max_categories}")
         cats[c] = values
     return FeatureSpec(
         numeric=list(numeric),
@@ -151,9 +157,15 @@ class LinearModel:
 
     def prediction(self) -> Column:
         expr = F.lit(self.intercept)
-        for beta, col in zip(self.coefficients, self.spec.columns()):
-            if beta != 0.0:
-                expr = expr + F.lit(float(beta)) * col
+        betas = iter(self.coefficients)
+        for col in self.spec.scaled():
+            expr = expr + F.lit(next(betas)) * col
+        for c in self.spec.categorical:
+            own = {v: next(betas) for v in self.spec.categories[c]}
+            of_null = own.pop(None, 0.0)
+            place = F.array_position(F.array(*map(F.lit, own)).cast("array<string>"), F.col(c)).cast("int") - 1
+            known = F.get(F.array(*map(F.lit, own.values())).cast("array<double>"), place)
+            expr = expr + F.when(F.col(c).isNull(), of_null).otherwise(F.coalesce(known, F.lit(0.0)))
         return F.when(self.spec.complete(), expr)
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
@@ -162,23 +174,25 @@ class LinearModel:
 
 def fit_least_squares(train: DataFrame, spec: FeatureSpec, label: str = LABEL, rcond: float = 1e-10) -> LinearModel:
     """Ordinary least squares with intercept, no penalty, via the normal equations."""
-    xs = [F.lit(1.0)] + spec.columns()
-    p = len(xs)
-    y = F.col(label).cast("double")
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}"))
-        aggs.append(F.sum(xs[i] * y).alias(f"b_{i}"))
-    row = train.agg(*aggs).first()
-    gram = np.zeros((p, p))
-    rhs = np.zeros(p)
-    for i in range(p):
-        for j in range(i, p):
-            gram[i, j] = gram[j, i] = row[f"g_{i}_{j}"] or 0.0
-        rhs[i] = row[f"b_{i}"] or 0.0
+    p = len(spec.names())
+    own = F.array(
+        F.struct(F.lit(p).alias("at"), F.lit(1.0).alias("x")),
+        F.struct(F.lit(p + 1).alias("at"), F.col(label).cast("double").alias("x")),
+    )
+    products = (
+        train.select(F.concat(spec.nonzero(), own).alias("cells"))
+        .select("cells", F.explode("cells").alias("a"))
+        .select("a", F.explode("cells").alias("b"))
+        .where("a.at <= b.at")
+        .groupBy(F.col("a.at").alias("i"), F.col("b.at").alias("j"))
+        .agg(F.sum(F.col("a.x") * F.col("b.x")).alias("product"))
+    )
+    gram = np.zeros((p + 2, p + 2))
+    for i, j, product in products.collect():  # as many rows as pairs of features
+        gram[i, j] = gram[j, i] = product or 0.0
+    gram, rhs = gram[: p + 1, : p + 1], gram[: p + 1, p + 1]
     beta = np.linalg.pinv(gram, rcond=rcond, hermitian=True) @ rhs
-    return LinearModel(spec, float(beta[0]), [float(b) for b in beta[1:]])
+    return LinearModel(spec, float(beta[p]), [float(b) for b in beta[:p]])
 
 
 @dataclass(frozen=True)
@@ -273,16 +287,23 @@ def fit_boosting(
     max_depth: int = 3,
     learning_rate: float = 0.1,
     seed: int = 42,
-    max_bins: int = 32,
+    max_bins: int = 512,
 ) -> TreeModel:
     """Gradient-boosted regression trees on squared loss, no subsampling.
 
     MLlib fits each tree to the negative gradient of its squared error, ``2 * residual``,
-    so its step size is half the learning rate applied to residuals.
+    so its step size is half the learning rate applied to residuals. Rows with equal
+    features count as one row with their mean label and their number as weight, which
+    leaves every split and leaf the same. ``max_bins`` leaves room for a split at every
+    distance between a factory and a destination.
     """
+    same = train.groupBy(*spec.numeric, *spec.categorical).agg(
+        F.avg(F.col(label).cast("double")).alias(label), F.count(F.lit(1)).cast("double").alias("_weight_")
+    )
     est = GBTRegressor(
         featuresCol="_features_",
         labelCol=label,
+        weightCol="_weight_",
         maxIter=stages,
         maxDepth=max_depth,
         stepSize=learning_rate / 2.0,
@@ -293,8 +314,8 @@ def fit_boosting(
         cacheNodeIds=True,
         maxMemoryInMB=256,
     )
-    model = est.fit(train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label)))
-    return TreeModel(spec, model)
+    rows = save(same.select(spec.vector().alias("_features_"), label, "_weight_"), "boosting_rows")
+    return TreeModel(spec, est.fit(rows))
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:

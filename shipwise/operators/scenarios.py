@@ -1,11 +1,11 @@
 """Counterfactual sourcing: every order line scored against every candidate factory, and
 the per product x factory scenario table.
 
-Two plans compute the scenario table:
+Three plans compute the scenario table:
 
-* :func:`scenarios_from_candidates` aggregates scored candidate lines. It is the only
-  choice when a fitted model scores each line, since a prediction depends on the whole
-  feature vector of the line.
+* :func:`scenarios_from_candidates` aggregates scored candidate lines.
+* :func:`scenarios_by_features` serves fitted models. A prediction depends on a line's
+  features alone, so lines with equal features are summed up first and scored once.
 * :func:`formula_scenarios` uses the noise-free formula, under which a line's candidate
   distance and lead time depend only on (destination, ship mode, factory). It first
   reduces the lines to sufficient statistics per (product, destination, ship mode) in
@@ -120,6 +120,36 @@ def scenarios_from_candidates(candidates: DataFrame) -> DataFrame:
     ).select(*SCENARIO_COLUMNS)
 
 
+def scenarios_by_features(
+    enriched: DataFrame, factories: DataFrame, scorer: Scorer, features: list[str], rate: float = FREIGHT_RATE_PER_UNIT_KM
+) -> DataFrame:
+    """The scenarios of :func:`scenarios_from_candidates`, scoring equal lines once.
+
+    ``features`` are the columns that ``scorer`` reads; ``factory`` and ``distance_km`` among
+    them are the candidate's.
+    """
+    keys = ["product_name", "dest_lat", "dest_lon", "units"]
+    keys += [c for c in features if c not in (*keys, "factory", "distance_km")]
+    priced = F.col("gross_profit").isNotNull() & F.col("units").isNotNull()
+    equal = enriched.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(priced, 1)).alias("_priced"),
+        F.sum(F.when(priced, F.col("gross_profit"))).alias("_profit"),
+        F.sum(F.when(priced, F.col("distance_km"))).alias("_km"),
+    )
+    fac = factories.select("factory", F.col("lat").alias("_f_lat"), F.col("lon").alias("_f_lon"))
+    km = haversine_km(F.col("_f_lat"), F.col("_f_lon"), F.col("dest_lat"), F.col("dest_lon"))
+    scored = scorer(equal.crossJoin(fac).withColumn("distance_km", km))
+    lead = F.col("predicted_lead_time")
+    freight = F.lit(rate) * F.col("units") * (F.col("_priced") * F.col("distance_km") - F.col("_km"))
+    return scored.groupBy("product_name", "factory").agg(
+        (F.sum(F.col("_lines") * F.col("distance_km")) / F.sum("_lines")).alias("avg_distance_km"),
+        F.try_divide(F.sum(F.col("_lines") * lead), F.sum(F.when(lead.isNotNull(), F.col("_lines")))).alias("avg_predicted_lead_time"),
+        F.coalesce(F.sum(F.col("_profit") - freight), F.lit(0.0)).alias("total_adjusted_profit"),
+        F.sum(F.col("_lines") * F.col("units")).cast("bigint").alias("total_units"),
+    ).select(*SCENARIO_COLUMNS)
+
+
 def scenario_statistics(enriched: DataFrame, modes: dict | None = None) -> DataFrame:
     """Sufficient statistics of the enriched lines per (product, destination, ship mode).
 

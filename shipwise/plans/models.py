@@ -82,8 +82,9 @@ class TrainedModels:
     def scenarios(self) -> DataFrame:
         """The scenarios under the best model, scored once and written."""
         if self._scenarios is None:
-            candidates = sc.candidate_lines(self.enriched, self.dims.factories, md.model_scorer(self.best_model()))
-            self._scenarios = save(sc.scenarios_from_candidates(candidates), "model_scenarios")
+            features = [*self.spec.numeric, *self.spec.categorical]
+            scored = sc.scenarios_by_features(self.enriched, self.dims.factories, md.model_scorer(self.best_model()), features)
+            self._scenarios = save(scored, "model_scenarios")
         return self._scenarios
 
 

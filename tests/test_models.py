@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipwise.operators import models as md
-from shipwise.plans.common import enriched_lines
+from shipwise.operators import scenarios as sc
+from shipwise.plans.common import dimensions, enriched_lines
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,25 @@ def test_boosting_keeps_the_training_mean(rows):
     assert m.p == pytest.approx(m.y, rel=1e-6)
 
 
+def test_least_squares_with_many_categories(spark):
+    train = spark.range(3000).selectExpr("double(id % 7) v", "string(id % 600) c", f"double(id % 7 + id % 600) {md.LABEL}")
+    model = md.fit_least_squares(train, md.fit_features(train, ["v"], ["c"]))
+    assert len(model.coefficients) == 601
+    assert model.transform(train).agg(F.max(F.abs(F.col("prediction") - F.col(md.LABEL)))).first()[0] < 1e-6
+
+
+def test_scenarios_by_features_equal_those_of_single_lines(spark, small_tables, rows):
+    train = rows.where(~F.col("is_test"))
+    spec = md.fit_features(train)
+    score = md.model_scorer(md.fit_least_squares(train, spec))
+    enriched, factories = enriched_lines(spark, small_tables), dimensions(spark, small_tables).factories
+    single = sc.scenarios_from_candidates(sc.candidate_lines(enriched, factories, score)).toPandas()
+    equal = sc.scenarios_by_features(enriched, factories, score, [*spec.numeric, *spec.categorical]).toPandas()
+    single, equal = (t.set_index(["product_name", "factory"]).sort_index() for t in (single, equal))
+    assert list(single.index) == list(equal.index)
+    assert np.allclose(single.astype(float), equal.astype(float), rtol=1e-9)
+
+
 def test_forest_predictions_stay_within_training_labels(rows):
     train = rows.where(~F.col("is_test"))
     spec = md.fit_features(train)
