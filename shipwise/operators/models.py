@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.functions import seeded_uniform
-from shipwise.session import save
 
 NUMERIC_FEATURES = ["distance_km", "units", "sales"]
 CATEGORICAL_FEATURES = ["division", "ship_mode", "region", "factory"]
@@ -287,23 +286,16 @@ def fit_boosting(
     max_depth: int = 3,
     learning_rate: float = 0.1,
     seed: int = 42,
-    max_bins: int = 512,
+    max_bins: int = 32,
 ) -> TreeModel:
     """Gradient-boosted regression trees on squared loss, no subsampling.
 
     MLlib fits each tree to the negative gradient of its squared error, ``2 * residual``,
-    so its step size is half the learning rate applied to residuals. Rows with equal
-    features count as one row with their mean label and their number as weight, which
-    leaves every split and leaf the same. ``max_bins`` leaves room for a split at every
-    distance between a factory and a destination.
+    so its step size is half the learning rate applied to residuals.
     """
-    same = train.groupBy(*spec.numeric, *spec.categorical).agg(
-        F.avg(F.col(label).cast("double")).alias(label), F.count(F.lit(1)).cast("double").alias("_weight_")
-    )
     est = GBTRegressor(
         featuresCol="_features_",
         labelCol=label,
-        weightCol="_weight_",
         maxIter=stages,
         maxDepth=max_depth,
         stepSize=learning_rate / 2.0,
@@ -314,8 +306,8 @@ def fit_boosting(
         cacheNodeIds=True,
         maxMemoryInMB=256,
     )
-    rows = save(same.select(spec.vector().alias("_features_"), label, "_weight_"), "boosting_rows")
-    return TreeModel(spec, est.fit(rows))
+    model = est.fit(train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label)))
+    return TreeModel(spec, model)
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
