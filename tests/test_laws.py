@@ -65,3 +65,9 @@ def test_weekly_volume_windows_start_on_monday(spark, small_tables):
     assert rows
     assert all(r.week_start.weekday() == 0 for r in rows)
     assert all(r.lines > 0 for r in rows)
+    # Nothing is late in a single load, so weeks still open are there and no line is missing.
+    dims = dimensions(spark, small_tables)
+    lines = spark.read.parquet(f"{small_tables}/order_lines.parquet").where("order_date is not null")
+    matched = lines.join(dims.products.where("factory is not null"), "product_name", "left_semi").join(dims.destinations, "destination", "left_semi")
+    assert sum(r.lines for r in rows) == matched.select("row_id").distinct().count()
+    assert len({(r.week_start, r.factory) for r in rows}) == len(rows)
