@@ -23,14 +23,6 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     )
 
 
-def joined_binary(column: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a binary column without nulls, end to end, and the length of each."""
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    data = column.buffers()[2]
-    joined = np.frombuffer(data[offsets[0] : offsets[-1]], dtype) if data is not None else np.empty(0, dtype)
-    return joined, np.diff(offsets) // np.dtype(dtype).itemsize
-
-
 def batch_of(columns: Sequence, names: Sequence[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=list(names)

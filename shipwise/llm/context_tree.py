@@ -1,124 +1,118 @@
 """A byte-level language model by context-tree weighting.
 
-Words are coded byte by byte, and each byte as eight binary decisions. A decision is
-counted under every context of 0 to ``DEPTH`` preceding bytes; contexts reach back to the
-start of the word. Each context estimates a decision from its own counts (Krichevsky and
-Trofimov: half a count more for either outcome), and the estimates of all depths are mixed
-by how well the shorter and the longer contexts coded the training text.
-
-A token's probability therefore depends on the token alone, and a text's is the product
-over its tokens. So training and scoring run over distinct words:
-
-1. every document is read once into an inverted index: word, documents, occurrences;
-2. word counts give context counts, which Spark sums level by level from the longest
-   contexts to the empty one;
-3. the resulting nodes go to all tasks in a table with a fixed number of slots; where two
-   nodes want one slot, the one seen more often has it, and the other's context is treated
-   as a new one, which backs off to a shorter context;
-4. each distinct word is scored once, and the index carries its score to the documents.
+Texts are coded byte by byte, and each byte as eight binary decisions. A decision is
+counted under every context of 0 to ``DEPTH`` preceding bytes, which reach back across
+spaces into the words before. Each context estimates a decision from its own counts
+(Krichevsky and Trofimov: half a count more for either outcome), and the estimates of all
+depths are mixed by how well the shorter and the longer contexts coded the training text.
+
+A byte's probability depends on it and the bytes before it alone, so each distinct context
+is scored once, however often it occurs:
+
+1. texts are dealt into blocks of bounded size, and each block lists its distinct contexts
+   and words with their counts in training texts;
+2. Spark sums the counts level by level from the longest contexts to the empty one, and
+   carries the mixed estimates back by joining each level with the next longer one;
+3. each block meets the scores of its own contexts and adds them up along its texts. No task
+   holds more than one block's contexts, and every context that was counted has its node.
 """
 
 from __future__ import annotations
 
 import math
-import os
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.llm.arrow import batch_of, binary_column, joined_binary, rows
+from shipwise.llm.arrow import batch_of, rows
 from shipwise.session import save
 
 DEPTH = 5
-SLOTS = 4_194_301
-"""Slots of the table of nodes, a prime: about 60 MB in a task whatever the corpus."""
 
 END = b"\n"
 """The token that ends a text; words hold no white space."""
 
-INDEXED_TOKENS = 3_000_000
-"""Tokens that a task indexes at a time."""
-
-
-def word_index(docs: DataFrame, learn: Column) -> DataFrame:
-    """One row per block of documents and word: ``block``, ``word``, the documents holding
-    it and its occurrences in each (packed 64-bit and 32-bit integers), and ``learned``,
-    the occurrences in documents for which ``learn`` holds. Write it before reading it
-    twice: blocks get random numbers."""
-
-    def emit(ids: list[np.ndarray], doc_ids: list[int], learned: list[bool], words: dict) -> pa.RecordBatch:
-        count = len(doc_ids)
-        documents = np.repeat(np.arange(count), [len(x) for x in ids])
-        keys, times = np.unique(np.concatenate(ids).astype(np.int64) * count + documents, return_counts=True)
-        word, document = np.divmod(keys, count)
-        bounds = np.searchsorted(word, np.arange(len(words) + 1))
-        seen = np.add.reduceat(times * np.array(learned)[document], bounds[:-1])
-        return batch_of(
-            [
-                np.full(len(words), int.from_bytes(os.urandom(7))),
-                pa.array(list(words), pa.binary()),
-                binary_column(np.array(doc_ids, np.int64)[document], bounds),
-                binary_column(times.astype(np.int32), bounds),
-                pa.array(seen, pa.int64()),
-            ],
-            ["block", "word", "docs", "times", "learned"],
-        )
+BLOCK_BYTES = 32_000_000
+"""Text in a block, about."""
+PIECE_BYTES = 8_000_000
+"""Text that a task looks at in one go."""
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fresh = lambda: ([], [], [], defaultdict())
-        ids, doc_ids, learned, words = fresh()
-        words.default_factory = words.__len__
-        size = 0
-        for batch in batches:
-            for doc_id, text, learns in rows(batch):
-                tokens = (text or b"").lower().split()
-                tokens.append(END)
-                ids.append(np.fromiter(map(words.__getitem__, tokens), np.int32, len(tokens)))
-                doc_ids.append(doc_id)
-                learned.append(bool(learns))
-                size += len(tokens)
-                if size >= INDEXED_TOKENS:
-                    yield emit(ids, doc_ids, learned, words)
-                    ids, doc_ids, learned, words = fresh()
-                    words.default_factory = words.__len__
-                    size = 0
-        if ids:
-            yield emit(ids, doc_ids, learned, words)
-
-    chosen = docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long"), F.col("text").cast("binary"), learn.alias("learn")
-    )
-    return chosen.mapInArrow(index, "block long, word binary, docs binary, times binary, learned long")
 
+def byte_contexts(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every text, given as its tokens: the byte with the ``DEPTH`` bytes
+    before it, as one integer (the byte itself lowest), and where each text starts.
 
-def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word, and the space after it: the byte with the ``DEPTH``
-    bytes before it, as one integer (the byte itself lowest), and where each word starts.
+    A space follows every word; before a text stand zeros and a space.
     """
     before = bytes(DEPTH - 1) + b" "
-    joined = np.frombuffer(b"".join([before + w + (b"" if w == END else b" ") for w in words]), np.uint8)
-    sizes = np.array([len(w) + (w != END) for w in words])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    at = np.arange(sizes.sum()) + np.repeat(DEPTH * np.arange(1, len(words) + 1), sizes)
-    contexts = np.zeros(len(at), np.int64)
+    joined = [before + b" ".join(tokens) for tokens in texts]
+    sizes = np.array([len(text) for text in joined])
+    data = np.frombuffer(b"".join(joined), np.uint8)
+    contexts = np.zeros(len(data) - DEPTH, np.int64)
     for back in range(DEPTH, -1, -1):
-        contexts = contexts << 8 | joined[at - back]
-    return contexts, starts
-
-
-def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts <<= 8
+        contexts |= data[DEPTH - back : len(data) - back]
+    # The bytes before a text are no part of it.
+    own = np.ones(len(data), bool)
+    first = np.cumsum(sizes) - sizes
+    own[(first[:, None] + np.arange(DEPTH)).ravel()] = False
+    return contexts[own[DEPTH:]], first - DEPTH * np.arange(len(texts))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows whose last column is a text, as many at a time as a piece holds; texts are cut
+    into tokens."""
+    held, size = [], 0
     for batch in batches:
-        words = batch.column(0).to_pylist()
-        contexts, starts = byte_contexts(words)
-        sizes = np.diff([*starts, len(contexts)])
-        keys, inverse = np.unique(contexts, return_inverse=True)
-        sums = np.bincount(inverse, np.repeat(batch.column(1).to_numpy(), sizes), len(keys))
-        yield batch_of([keys, sums.astype(np.int64)], ["context", "n"])
+        for *other, text in rows(batch):
+            held.append((*other, [*(text or b"").lower().split(), END]))
+            size += len(text or b"")
+            if size >= PIECE_BYTES:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def _sums(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the sum of the values of each (without values: how many)."""
+    if values is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys, kind="stable")
+        keys, values = keys[order], values[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.diff(starts, append=len(keys)) if values is None else np.add.reduceat(values, starts)
+
+
+def _block_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words and contexts of a block, which is all that a task reads."""
+    words, found, block = Counter(), [], None
+    for piece in _pieces(batches):
+        block = piece[0][0]
+        for learn in (True, False):
+            texts = [tokens for _, learns, tokens in piece if bool(learns) == learn]
+            if not texts:
+                continue
+            for tokens in texts:
+                words.update(tokens if learn else dict.fromkeys(tokens, 0))
+            contexts, times = _sums(byte_contexts(texts)[0])
+            found.append((contexts, times * learn))
+    if block is None:
+        return
+    contexts, times = _sums(*(np.concatenate(x) for x in zip(*found)))
+    names = ["block", "word", "context", "n"]
+    texts, counts = list(words), np.fromiter(words.values(), np.int64, len(words))
+    for at in range(0, len(texts), 100_000):
+        part = texts[at : at + 100_000]
+        yield batch_of([pa.array([block] * len(part), pa.int32()), pa.array(part, pa.binary()), pa.nulls(len(part), pa.int64()), counts[at : at + 100_000]], names)
+    for at in range(0, len(contexts), 100_000):
+        part = contexts[at : at + 100_000]
+        yield batch_of([np.full(len(part), block, np.int32), pa.nulls(len(part), pa.binary()), part, times[at : at + 100_000]], names)
 
 
 def _log_gamma(x: Column) -> Column:
@@ -128,23 +122,27 @@ def _log_gamma(x: Column) -> Column:
     return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-def tree_nodes(contexts: DataFrame) -> DataFrame:
-    """The nodes of the weighted tree, from ``context`` (as ``byte_contexts`` packs it) and ``n``.
+def _decisions(contexts: DataFrame) -> DataFrame:
+    """The eight decisions on the last byte of every ``context``: the bytes ``before`` it, the
+    decisions already ``taken`` on the byte (after a leading 1), and the next one, ``bit``."""
+    byte = F.col("context").bitwiseAND(F.lit(255))
+    return contexts.select("*", byte.alias("byte"), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")).select(
+        *contexts.columns,
+        F.shiftright("context", 8).alias("before"),
+        F.expr("cast(shiftleft(1L, i) + shiftright(byte, 8 - i) as int)").alias("taken"),
+        F.expr("shiftright(byte, 7 - i) & 1").alias("bit"),
+    )
 
-    ``node`` packs the context, its depth and the decisions already taken on the next
-    byte; ``one`` is the estimate that the next decision is a 1, and ``stop`` the weight of
-    this context's estimate against those of longer contexts.
+
+def tree_levels(contexts: DataFrame) -> list[DataFrame]:
+    """The nodes of the weighted tree by depth, from ``context`` (as ``byte_contexts`` packs
+    it) and ``n``, its count in training texts, which may be 0.
+
+    A node is a context (``before``) with the decisions ``taken`` on the next byte; ``one`` is
+    its estimate that the next decision is a 1, and ``stop`` the weight of this estimate
+    against those of longer contexts.
     """
-    next_byte = F.col("context").bitwiseAND(F.lit(255))
-    decisions = contexts.select(
-        F.shiftright("context", 8).alias("context"), next_byte.alias("byte"), "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")
-    ).select(
-        "context",
-        F.expr("shiftleft(1L, i) + shiftright(byte, 8 - i)").alias("taken"),
-        F.expr("n * (shiftright(byte, 7 - i) & 1)").alias("ones"),
-        "n",
-    )
-    level = decisions.groupBy("context", "taken").agg(F.sum("ones").alias("ones"), F.sum("n").alias("n"))
+    level = _decisions(contexts).groupBy("before", "taken").agg(F.sum(F.col("n") * F.col("bit")).alias("ones"), F.sum("n").alias("n"))
     level = level.withColumn("longer", F.lit(None).cast("double"))
     levels = []
     for depth in range(DEPTH, -1, -1):
@@ -157,125 +155,42 @@ def tree_nodes(contexts: DataFrame) -> DataFrame:
         # ln of (e^own + e^longer) / 2, where there are longer contexts.
         top = F.greatest("own", "longer")
         both = top + F.log(F.exp(F.col("own") - top) + F.exp(F.col("longer") - top)) - math.log(2)
-        level = level.withColumn("own", own).withColumn("weighted", F.when(F.col("longer").isNull(), F.col("own")).otherwise(both))
-        level = save(level, "context_tree_level")
-        levels.append(
-            level.select(
-                ((F.col("context") * 8 + depth) * 256 + F.col("taken")).alias("node"),
-                "n",
-                ((F.col("ones") + 0.5) / (F.col("n") + 1)).alias("one"),
-                F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("own") - math.log(2) - F.col("weighted"))).alias("stop"),
-            )
-        )
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * max(depth - 1, 0)) - 1))
-        level = level.groupBy(shorter.alias("context"), "taken").agg(
+        level = level.withColumn("own", F.when(F.col("n") > 0, own).otherwise(0.0))
+        level = level.withColumn("weighted", F.when(F.col("longer").isNull(), F.col("own")).otherwise(both))
+        stop = F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("own") - math.log(2) - F.col("weighted")))
+        level = save(level.select("before", "taken", "ones", "n", "weighted", stop.alias("stop")), "context_tree_level")
+        levels.insert(0, level.select("before", "taken", "n", ((F.col("ones") + 0.5) / (F.col("n") + 1)).alias("one"), "stop"))
+        shorter = F.col("before").bitwiseAND(F.lit((1 << 8 * max(depth - 1, 0)) - 1))
+        level = level.groupBy(shorter.alias("before"), "taken").agg(
             F.sum("ones").alias("ones"), F.sum("n").alias("n"), F.sum("weighted").alias("longer")
         )
-    nodes = levels[0]
-    for more in levels[1:]:
-        nodes = nodes.union(more)
-    return nodes
-
-
-@dataclass
-class NodeTable:
-    """The nodes of a tree by slot; ``tags`` tells which node has the slot (-1: none)."""
-
-    tags: np.ndarray
-    one: np.ndarray
-    stop: np.ndarray
-
-    @staticmethod
-    def of(nodes: DataFrame) -> NodeTable:
-        """At most ``SLOTS`` rows come to the driver, however many nodes there are."""
-        slot, tag = F.col("node") % SLOTS, F.floor(F.col("node") / SLOTS)
-        kept = nodes.groupBy(slot.cast("int").alias("slot")).agg(
-            F.max(F.struct("n", tag.cast("int").alias("tag"), F.col("one").cast("float").alias("one"), F.col("stop").cast("float").alias("stop"))).alias("x")
+    return levels
+
+
+def context_scores(contexts: DataFrame) -> DataFrame:
+    """``score`` of every distinct ``context``: log10 of the probability of its last byte
+    after the bytes before it, learned from all counts ``n``."""
+    levels = tree_levels(contexts)
+    # ``mixed``: what the contexts so far add to the estimate; ``rest``: the weight left to
+    # longer ones; ``best``: the estimate if no longer one was seen in training.
+    mixed, rest, best = F.lit(0.0), F.lit(1.0), F.lit(0.5)
+    above = None
+    for depth, level in enumerate(levels):
+        if above is not None:
+            shorter = F.col("before").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))
+            level = level.withColumn("shorter", shorter).join(above, ["shorter", "taken"])
+            mixed, rest, best = F.col("mixed"), F.col("rest"), F.col("best")
+        level = level.select(
+            "before",
+            "taken",
+            (mixed + rest * F.col("stop") * F.col("one")).alias("mixed"),
+            (rest * (1 - F.col("stop"))).alias("rest"),
+            F.when(F.col("n") > 0, mixed + rest * F.col("one")).otherwise(best).alias("best"),
         )
-        found = kept.select("slot", "x.tag", "x.one", "x.stop").toArrow()
-        at = found["slot"].to_numpy()
-        table = NodeTable(np.full(SLOTS, -1, np.int32), np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32))
-        for name, values in (("tag", table.tags), ("one", table.one), ("stop", table.stop)):
-            values[at] = found[name].to_numpy()
-        return table
-
-    def log10_next(self, contexts: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each context's last byte after the bytes before it."""
-        byte, before = contexts & 255, contexts >> 8
-        total = np.zeros(len(contexts))
-        for i in range(8):
-            taken = (1 << i) + (byte >> (8 - i))
-            one = np.full(len(contexts), 0.5)
-            known = np.zeros(len(contexts), bool)
-            for depth in range(DEPTH, -1, -1):
-                node = ((before & ((1 << 8 * depth) - 1)) * 8 + depth) * 256 + taken
-                slot = node % SLOTS
-                here = self.tags[slot] == node // SLOTS
-                # A context without a longer one that was seen speaks for itself.
-                own = np.where(known, self.stop[slot], 1.0)
-                one = np.where(here, own * self.one[slot] + (1 - own) * one, one)
-                known |= here
-            total += np.log10(np.where(byte >> (7 - i) & 1, one, 1 - one))
-        return total
-
-    def log10_words(self, words: list[bytes]) -> np.ndarray:
-        contexts, starts = byte_contexts(words)
-        distinct, inverse = np.unique(contexts, return_inverse=True)
-        return np.add.reduceat(self.log10_next(distinct)[inverse], starts)
-
-
-def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum what words add to their documents: one row per block, for as many occurrences at
-    a time as fit."""
-    held: list[tuple] = []
-
-    def emit() -> pa.RecordBatch:
-        blocks, docs, values = (np.concatenate(x) for x in zip(*held))
-        held.clear()
-        block_ids, block = np.unique(blocks, return_inverse=True)
-        doc_ids, doc = np.unique(docs, return_inverse=True)
-        keys, place = np.unique(block * len(doc_ids) + doc, return_inverse=True)
-        sums = np.column_stack([np.bincount(place, v, len(keys)) for v in values.T])
-        bounds = np.searchsorted(keys // len(doc_ids), np.arange(len(block_ids) + 1))
-        return batch_of([block_ids, binary_column(doc_ids[keys % len(doc_ids)], bounds), binary_column(sums, bounds)], ["block", "docs", "sums"])
-
-    size = 0
-    for batch in batches:
-        docs, sizes = joined_binary(batch.column(1), np.int64)
-        times, _ = joined_binary(batch.column(2), np.int32)
-        known, base, score = (batch.column(i).to_numpy() for i in (3, 4, 5))
-        values = np.repeat(np.column_stack([np.ones(len(known)), known > 0, base, score]), sizes, axis=0)
-        held.append((np.repeat(batch.column(0).to_numpy(), sizes), docs, values * times[:, None]))
-        size += len(docs)
-        if size >= 2_000_000:
-            yield emit()
-            size = 0
-    if held:
-        yield emit()
-
-
-def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the rows of each block; they come sorted by block. A block's documents have at
-    most ``INDEXED_TOKENS`` entries, so one block fits in memory."""
-    held: list[tuple] = []
-    current = None
-
-    def emit() -> pa.RecordBatch:
-        docs = np.concatenate([np.frombuffer(d, np.int64) for d, _ in held])
-        sums = np.concatenate([np.frombuffer(v).reshape(-1, 4) for _, v in held])
-        held.clear()
-        doc_ids, doc = np.unique(docs, return_inverse=True)
-        tokens, known, base, score = (np.bincount(doc, v, len(doc_ids)) for v in sums.T)
-        return batch_of([doc_ids, tokens.astype(np.int64), known.astype(np.int64), base, score], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    for batch in batches:
-        for block, docs, sums in rows(batch):
-            if held and block != current:
-                yield emit()
-            current = block
-            held.append((docs, sums))
-    if held:
-        yield emit()
+        above = level.withColumnRenamed("before", "shorter")
+    likely = F.when(F.col("bit") == 1, F.col("best")).otherwise(1 - F.col("best"))
+    decided = _decisions(contexts.select("context")).join(level.select("before", "taken", "best"), ["before", "taken"])
+    return decided.groupBy("context").agg(F.sum(F.log10(likely)).alias("score"))
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -283,31 +198,73 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one word frequencies, for comparison)
-    and ``score`` (the context tree). A null text counts as empty: one end token. Rows that
-    share a ``doc_id`` are scored together; rows without one are left out. If there is
+    and ``score`` (the context tree). A null text counts as empty: one end token. The scores
+    of rows that share a ``doc_id`` are added up; rows without one are left out. If there is
     nothing to learn from, every decision has probability one half.
     """
     spark = docs.sparkSession
-    index = save(word_index(docs, learn), "word_index")
-    counts = save(index.groupBy("word").agg(F.sum("learned").alias("n")), "word_counts")
-    learned = counts.where("n > 0")
-    totals = learned.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    contexts = learned.mapInArrow(_context_counts, "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
-    table = spark.sparkContext.broadcast(NodeTable.of(tree_nodes(contexts)))
-    size = totals[0] + totals[1] + 1
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), learn.alias("learn"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(size // BLOCK_BYTES + 1, 2 * spark.sparkContext.defaultParallelism)
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    dealt = texts.select("block", "learn", "text").repartitionById(blocks, F.col("block"))
+    contents = save(dealt.mapInArrow(_block_contents, "block int, word binary, context long, n long"), "block_contents")
+
+    words = save(contents.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    learned, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    contexts = save(contents.where("context is not null").groupBy("context").agg(F.sum("n").alias("n")), "context_counts")
+    scores = save(context_scores(contexts), "context_scores")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.column(1).to_numpy()
-            scores = table.value.log10_words(batch.column(0).to_pylist())
-            yield batch_of([*batch.columns, np.log10((n + 1) / size), scores], ["word", "n", "base", "score"])
-
-    scored = counts.mapInArrow(score, "word binary, n long, base double, score double")
-    added = index.join(scored, "word").select("block", "docs", "times", "n", "base", "score")
-    by_block = added.mapInArrow(_block_sums, "block long, docs binary, sums binary").repartition("block").sortWithinPartitions("block")
-    sums = by_block.mapInArrow(_document_sums, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        """A task reads one block: first its words and contexts, then its texts."""
+        counts, found = {}, []
+
+        def read() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                word, context, value, doc_id, text = batch.columns[1:]
+                known = word.is_valid()
+                counts.update(zip(word.filter(known).to_pylist(), value.filter(known).to_pylist()))
+                known = context.is_valid()
+                found.append((context.filter(known).to_numpy(), value.filter(known).to_numpy()))
+                known = doc_id.is_valid()
+                yield batch_of([doc_id.filter(known), text.filter(known)], ["doc_id", "text"])
+
+        keys = None
+        for piece in _pieces(read()):
+            if keys is None:
+                keys, values = (np.concatenate(x) for x in zip(*found))
+                order = np.argsort(keys)
+                keys, values = keys[order], values[order]
+            doc_ids, tokens = zip(*piece)
+            own, starts = byte_contexts(tokens)
+            coded = pa.array(own).dictionary_encode()
+            likely = values[np.searchsorted(keys, coded.dictionary.to_numpy())]
+            sizes = np.array([len(x) for x in tokens])
+            first = np.cumsum(sizes) - sizes
+            n = np.fromiter((counts[w] for x in tokens for w in x), np.float64, sizes.sum())
+            yield batch_of(
+                [
+                    pa.array(doc_ids, pa.int64()),
+                    sizes,
+                    np.add.reduceat((n > 0).astype(np.int64), first),
+                    np.add.reduceat(np.log10((n + 1) / (learned + kinds + 1)), first),
+                    np.add.reduceat(likely[coded.indices.to_numpy()], starts),
+                ],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"],
+            )
+
+    none = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    tables = [
+        contents.where("word is not null").select("block", "word").join(words, "word").select("block", "word", none("long", "context"), F.col("n").cast("double").alias("value"), none("long", "doc_id"), none("binary", "text")),
+        contents.where("context is not null").select("block", "context").join(scores, "context").select("block", none("binary", "word"), "context", F.col("score").alias("value"), none("long", "doc_id"), none("binary", "text")),
+        texts.select("block", none("binary", "word"), none("long", "context"), none("double", "value"), "doc_id", "text"),
+    ]
+    together = tables[0].union(tables[1]).union(tables[2]).repartitionById(blocks, F.col("block"))
+    scored = together.sortWithinPartitions(F.col("doc_id").isNotNull()).mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    )
     return (
-        sums.groupBy("doc_id")
+        scored.groupBy("doc_id")
         .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-        .select("doc_id", "n_tokens", "n_known", F.lit(totals[0]).cast("long").alias("train_tokens"), "base_score", "score")
+        .select("doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
     )

@@ -2,8 +2,11 @@
 and very long texts, repeated rows, empty tables and extra columns."""
 
 import hashlib
+import math
 import os
 import random
+from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -70,12 +73,60 @@ def test_language_model_scores(docs):
 
 
 def test_next_bytes_add_up_to_one(spark, docs):
-    contexts = docs.where("doc_id < 20").select(F.explode(F.split("text", " ")).alias("w")).groupBy("w").count()
-    counted = contexts.select(F.col("w").cast("binary"), "count").mapInArrow(context_tree._context_counts, "context long, n long")
-    table = context_tree.NodeTable.of(context_tree.tree_nodes(counted))
-    for before in (b" ", b"ba", b"zz"):
-        context = int.from_bytes(before, "big") << 8
-        assert np.sum(10 ** table.log10_next(context + np.arange(256))) == pytest.approx(1, abs=1e-5)
+    texts = [(r.text or "").encode().lower().split() + [context_tree.END] for r in docs.where("doc_id < 20").collect()]
+    contexts = [(int(c), 1) for c in context_tree.byte_contexts(texts)[0]]
+    before = [int.from_bytes(b, "big") << 8 for b in (b" ", b"ba", b"zz", b"nd ba")]
+    contexts += [(b + i, 0) for b in before for i in range(256)]
+    counted = spark.createDataFrame(contexts, "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
+    scores = {r.context: r.score for r in context_tree.context_scores(counted).collect()}
+    for b in before:
+        assert sum(10 ** scores[b + i] for i in range(256)) == pytest.approx(1, abs=1e-5)
+
+
+def test_language_model_equals_brute_force(spark):
+    texts = [prose(i, 80) for i in range(40)]
+    learned, depth = texts[:30], context_tree.DEPTH
+
+    def decisions(text):
+        data = bytes(depth - 1) + b" " + text.encode() + b" \n"
+        for at in range(depth, len(data)):
+            for i in range(8):
+                yield data[at - depth : at], (1 << i) + (data[at] >> 8 - i), data[at] >> 7 - i & 1
+
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for text in learned:
+        for before, taken, bit in decisions(text):
+            for d in range(depth + 1):
+                counts[before[depth - d :], taken][bit] += 1
+                if d:
+                    longer[before[depth - d + 1 :], taken].add(before[depth - d :])
+
+    @cache
+    def weights(before, taken):
+        """The logarithm of the node's weighted probability, and the weight of its own estimate."""
+        zeros, ones = counts[before, taken]
+        own = math.lgamma(ones + 0.5) + math.lgamma(zeros + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+        if len(before) == depth:
+            return own, 1.0
+        both = np.logaddexp(own, sum(weights(x, taken)[0] for x in longer[before, taken])) - math.log(2)
+        return both, math.exp(own - math.log(2) - both)
+
+    def score(text):
+        total = 0.0
+        for before, taken, bit in decisions(text):
+            one, known = 0.5, False
+            for d in range(depth, -1, -1):
+                node = before[depth - d :], taken
+                if node in counts:
+                    stop = weights(*node)[1] if known else 1.0
+                    one = stop * (counts[node][1] + 0.5) / (sum(counts[node]) + 1) + (1 - stop) * one
+                    known = True
+            total += math.log10(one if bit else 1 - one)
+        return total
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in context_tree.score_texts(rows, F.col("doc_id") < 30).collect()}
+    assert [found[i] for i in range(40)] == pytest.approx([score(t) for t in texts], rel=1e-6)
 
 
 def test_near_duplicates_equal_brute_force(spark):
