@@ -72,6 +72,13 @@ def test_language_model_scores(docs):
     assert context_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_words_before_help_to_predict_a_word(spark):
+    rows = [(i, "salt pepper " * 5 if i % 2 else "north south " * 5) for i in range(20)]
+    rows += [(20, "salt pepper"), (21, "north south"), (22, "salt south"), (23, "north pepper")]
+    found = {r.doc_id: r.score for r in context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 20).collect()}
+    assert found[20] + found[21] > found[22] + found[23] + 1
+
+
 def test_next_bytes_add_up_to_one(spark, docs):
     texts = [(r.text or "").encode().lower().split() + [context_tree.END] for r in docs.where("doc_id < 20").collect()]
     contexts = [(int(c), 1) for c in context_tree.byte_contexts(texts)[0]]
