@@ -1,21 +1,23 @@
 """Licence notices in texts, by phrases and by set similarity with known notices.
 
-A text block (a line) holds a notice if it has at least ``CONTAINMENT`` of the notice's
-distinct words. Comparing every block with every notice is avoided as in exact
-set-similarity joins: words are ordered by how many blocks have them, the rarest first. A
+A text holds a notice if a run of its words, little longer than the notice, has at least
+``CONTAINMENT`` of the notice's distinct words. Line ends don't matter, since notices are
+wrapped at any width. Runs are looked for in overlapping blocks of words, each twice as long
+as the longest run. Comparing every block with every notice is avoided as in exact
+set-similarity joins: words are ordered by how many texts have them, the rarest first. A
 block with enough of a notice's words has at least one of its rarest few (the prefix), so
-only those are joined on; blocks with too few words (length) and pairs whose remaining
-words can't make up the missing ones (position) are dropped before sets are compared.
+only texts with one of those are cut into blocks, and only those words are joined on; blocks
+with too few words (length) and pairs whose remaining words can't make up the missing ones
+(position) are dropped before runs are compared.
 
-Everything is a DataFrame operation; words that stand in no notice play no part in the
-sets, so only a few words of each block are ever kept.
+Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -72,42 +74,53 @@ def _lower(text: Column) -> Column:
 
 
 def noticed_blocks(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Every text block that holds a notice: ``doc_id``, ``block`` (its line, from 0),
-    ``label`` and ``contained``, the share of the notice's words that it has."""
+    """Every block of words that holds a notice: ``doc_id``, ``block`` (from 0), ``label`` and
+    ``contained``, the share of the notice's words that stand together. Blocks overlap, so a
+    notice may be in two."""
     spark = docs.sparkSession
-    known = spark.createDataFrame([(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(notices)], "notice int, label string, words array<string>")
     sets = [set(text.split()) for _, text in notices]
     need = lambda size: math.ceil(containment * size - 1e-9)
-    fewest = min(need(len(s)) for s in sets)
+    runs = [math.ceil(len(text.split()) / containment) for _, text in notices]
+    step = max(runs)
     vocabulary = F.array(*(F.lit(w) for w in sorted(set().union(*sets))))
-    lines = docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("block", "line"))
-    words = F.array_intersect(F.split(F.regexp_replace(F.lower("line"), BETWEEN, " "), " "), vocabulary)
-    blocks = lines.select("doc_id", "block", words.alias("words")).where(F.size("words") >= fewest)
-
-    # How many blocks have each word; ranks start with the rarest. One row for each word of a notice.
-    seen = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    terms = known.select(F.explode("words").alias("word")).distinct().join(seen, "word", "left")
-    ranks = terms.select("word", F.row_number().over(Window.orderBy(F.coalesce("n", F.lit(0)), "word")).alias("rank"))
-    order = {r["word"]: r["rank"] for r in ranks.collect()}
-    rank = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
-    ranked = blocks.select("doc_id", "block", F.array_sort(F.transform("words", lambda w: rank[w])).alias("have"))
+    words = F.split(F.regexp_replace(F.lower("text"), BETWEEN, " "), " ")
+    texts = docs.where("text is not null").select("doc_id", words.alias("words"))
 
+    # How many texts have each word; ranks start with the rarest. One row for each word of a notice.
+    seen = texts.select(F.explode(F.array_intersect("words", vocabulary)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = {r["word"]: r["n"] for r in seen.collect()}
+    order = {w: i + 1 for i, w in enumerate(sorted(set().union(*sets), key=lambda w: (counts.get(w, 0), w)))}
     prefixes = []
     for notice, own in enumerate(sets):
-        ordered = sorted(order[w] for w in own)
+        ordered = sorted(own, key=order.get)
         least = need(len(own))
-        prefixes += [(notice, notices[notice][0], ordered, least, r, i) for i, r in enumerate(ordered[: len(ordered) - least + 1])]
-    wanted = spark.createDataFrame(prefixes, "notice int, label string, want array<int>, least int, rank int, place int")
-    rare = F.array(*(F.lit(r) for r in sorted({p[4] for p in prefixes})))
-    keyed = ranked.select("doc_id", "block", "have", F.explode(F.array_intersect("have", rare)).alias("rank"))
+        ranks = [order[w] for w in ordered]
+        prefixes += [(notices[notice][0], ordered, ranks, least, runs[notice], r, i) for i, r in enumerate(ranks[: len(own) - least + 1])]
+    wanted = spark.createDataFrame(prefixes, "label string, named array<string>, want array<int>, least int, run int, rank int, place int")
+    rare = sorted({p[5] for p in prefixes})
+    rare_words = F.array(*(F.lit(w) for w, r in order.items() if r in set(rare)))
+
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
+    blocks = (
+        texts.where(F.arrays_overlap("words", rare_words))
+        .select("doc_id", F.posexplode(F.transform(starts, lambda at: F.slice("words", at, 2 * step))).alias("block", "words"))
+        .where(F.arrays_overlap("words", rare_words))
+    )
+    rank = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
+    ranked = blocks.select("doc_id", "block", "words", F.array_sort(F.transform(F.array_intersect("words", vocabulary), lambda w: rank[w])).alias("have"))
+    keyed = ranked.select("*", F.explode(F.array_intersect("have", F.array(*(F.lit(r) for r in rare)))).alias("rank"))
     left = F.least(F.size("want") - F.col("place"), F.size("have") - F.array_position("have", F.col("rank")) + 1)
     # The first common word decides, so a pair is compared once; the others fail here.
     common = F.array_intersect("have", "want")
+    run_starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("run") + 1, F.lit(1)))
+    together = F.array_max(F.transform(run_starts, lambda at: F.size(F.array_intersect(F.slice("words", at, F.col("run")), F.col("named")))))
     return (
         keyed.join(F.broadcast(wanted), "rank")  # as many rows as the notices have words
         .where((F.size("have") >= F.col("least")) & (left >= F.col("least")))
         .where((F.size(common) >= F.col("least")) & (F.get(common, F.lit(0)) == F.col("rank")))
-        .select("doc_id", "block", "label", (F.size(common) / F.size("want")).alias("contained"))
+        .select("doc_id", "block", "label", "least", "want", together.alias("together"))
+        .where(F.col("together") >= F.col("least"))
+        .select("doc_id", "block", "label", (F.col("together") / F.size("want")).alias("contained"))
     )
 
 

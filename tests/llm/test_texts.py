@@ -184,6 +184,17 @@ def test_license_scan(spark):
     assert found[None, 2].base_labels == "cc-by"
 
 
+def test_wrapped_notices_are_found(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:"
+    words = bsd.replace("*", "").split()
+    scattered = " ".join(f"{prose(i, 9)} {w}" for i, w in enumerate(words))
+    rows = [(1, mit), (2, bsd), (3, f"{prose(1, 333)}\n\n{mit}\n{prose(2, 200)}"), (4, scattered), (5, "\n".join(words))]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].labels for i in range(1, 6)] == ["mit", "bsd", "mit", "", "bsd"]
+    assert [found[i].score for i in range(1, 6)] == [1, 1, 1, 0, 1]
+
+
 def test_hilbert_curve_visits_neighbours():
     for axes, bits in ((2, 4), (3, 3), (4, 2)):
         grid = np.stack(np.meshgrid(*[np.arange(1 << bits)] * axes), -1).reshape(-1, axes)
