@@ -7,9 +7,10 @@ toxic, taken one by one.
 
 Labels are known for documents only, so words are labelled first: the suspects are words
 over-represented in toxic documents, and out of these the fewest that explain the toxic
-documents, taken greedily, are toxic where they stand in one. All other words share one
-weight. Between suspects the chain therefore multiplies the same matrix again and again,
-which a matrix power does at once, so a text costs as much as it has suspects.
+documents, taken greedily, are toxic where they stand in one. Texts that read the same count
+once, so copies of one text don't make its ordinary words toxic. All words not chosen share
+one weight. Between chosen words the chain therefore multiplies the same matrix again and again,
+which a matrix power does at once, so a text costs as much as it has chosen words.
 """
 
 from __future__ import annotations
@@ -28,9 +29,8 @@ from shipwise.llm.arrow import batch_of, rows
 from shipwise.session import save
 
 WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-SUSPECTS = 200
 AROUND = 6
-"""Words on either side of a suspect in a training sequence."""
+"""Words on either side of a chosen word in a training sequence."""
 
 
 @dataclass
@@ -93,10 +93,8 @@ def _gradient(words: np.ndarray, labels: np.ndarray, times: np.ndarray, emit: np
     return d_emit / total, d_step / total
 
 
-def _fit(words: np.ndarray, labels: np.ndarray, size: int, rounds: int = 120) -> tuple[np.ndarray, np.ndarray]:
+def _fit(words: np.ndarray, labels: np.ndarray, times: np.ndarray, size: int, rounds: int = 120) -> tuple[np.ndarray, np.ndarray]:
     """Maximum likelihood weights with a small penalty on their squares, by Adam."""
-    both, times = np.unique(np.hstack([words, labels]), axis=0, return_counts=True)  # most recur
-    words, labels = np.hsplit(both, 2)
     weights = np.zeros(size + 4)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for i in range(1, rounds + 1):
@@ -137,7 +135,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     share = min(1.0, sample_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = save(texts.select("toxic", "text"), "toxicity_sample")  # read three times
+    texts = texts.select("toxic", "text").distinct().repartition(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    texts = save(texts, "toxicity_sample")  # read four times
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,30 +155,39 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
     )
     ratio = F.log((F.col("bad") + 0.5) / sizes[1]) - F.log((F.col("good") + 0.5) / sizes[0])
-    suspects = seen.where((F.col("bad") >= 2) & (ratio > 1)).orderBy((F.col("bad") * ratio).desc(), "word").limit(SUSPECTS)
-    numbers = {r["word"]: i + 1 for i, r in enumerate(suspects.collect())}
+    suspects = seen.where((F.col("bad") >= 2) & (ratio > 1)).select("word").orderBy("word")
+    numbers = {r["word"]: i for i, r in enumerate(suspects.collect())}
 
-    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            around = []
-            for _, text in rows(batch):
-                words = np.array([0] * AROUND + [numbers.get(w, 0) for w in WORDS.findall(text.lower())] + [0] * AROUND)
-                hits = np.flatnonzero(words)[:50]  # as many of a text's suspects as training needs
-                around.append([words[i - AROUND : i + AROUND + 1].tolist() for i in hits] or [[0] * (2 * AROUND + 1)])
-            yield batch_of([batch.column(0), pa.array(around, pa.list_(pa.list_(pa.int64())))], ["toxic", "around"])
-
-    found = texts.mapInArrow(chains, "toxic int, around array<array<long>>").collect()
-    toxic = np.array([r["toxic"] == 1 for r in found])
-    documents = np.repeat(np.arange(len(found)), [len(r["around"]) for r in found])
-    windows = np.array([w for r in found for w in r["around"]])
-    middle = windows[:, AROUND]
-    hit = middle > 0
-    chosen = _explain(toxic, documents[hit], middle[hit], len(numbers) + 1)
+            found = [[numbers[w] for w in set(WORDS.findall(text.lower())) if w in numbers] for _, text in rows(batch)]
+            yield batch_of([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "words"])
+
+    found = texts.mapInArrow(suspected, "toxic int, words array<int>").toArrow().combine_chunks()
+    words = found["words"].combine_chunks()
+    documents = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+    chosen = _explain(found["toxic"].to_numpy() == 1, documents, words.flatten().to_numpy(), len(numbers))
     if not chosen:
         return None
-    truth = np.isin(windows, list(chosen)) & toxic[documents][:, None]
-    emit, step = _fit(windows, truth.astype(int), len(numbers) + 1)
-    return ToxicityModel(numbers, emit, step)
+    names = list(numbers)
+    toxic_words = {names[i]: place + 1 for place, i in enumerate(sorted(chosen))}
+
+    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            around = Counter()
+            for toxic, text in rows(batch):
+                words = [0] * AROUND + [toxic_words.get(w, 0) for w in WORDS.findall(text.lower())] + [0] * AROUND
+                hits = np.flatnonzero(words).tolist()
+                around.update([(toxic, *words[i - AROUND : i + AROUND + 1]) for i in hits] or [(toxic, *[0] * (2 * AROUND + 1))])
+            columns = [pa.array([k[0] for k in around], pa.int32()), pa.array([k[1:] for k in around], pa.list_(pa.int32()))]
+            yield batch_of([*columns, pa.array(list(around.values()), pa.int64())], ["toxic", "around", "n"])
+
+    merged = texts.mapInArrow(chains, "toxic int, around array<int>, n long").groupBy("toxic", "around").agg(F.sum("n").alias("n"))
+    found = merged.orderBy("toxic", "around").toArrow()
+    windows = found["around"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * AROUND + 1)
+    truth = (windows > 0) & (found["toxic"].to_numpy() == 1)[:, None]
+    emit, step = _fit(windows, truth.astype(int), found["n"].to_numpy(), len(toxic_words) + 1)
+    return ToxicityModel(toxic_words, emit, step)
 
 
 def tag_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -245,6 +245,15 @@ def test_toxic_words_are_found(spark):
     assert toxicity.learn_toxicity(docs, labels.limit(0)) is None
 
 
+def test_copies_of_a_toxic_text_hide_no_toxic_words(spark):
+    own = " ".join(a + b + c for a in ("fo", "wi", "ga", "pe", "du", "hy", "ze") for b in ("nd", "st", "ra", "ng", "lo", "mu", "ki") for c in ("p", "sh", "ve", "x", "ton", "by", "der"))
+    rows = [(i, prose(i) + (" grumble " if i % 4 == 0 else " ") + prose(i + 500)) for i in range(200)] + [(1_000 + i, own) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)] + [(1_000 + i, 1) for i in range(300)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.tag_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()}
+    assert all((found[i] >= 0.5) == (i % 4 == 0) for i in range(200))
+
+
 def test_edited_passages_are_found(spark):
     items = [(i, prose(i + 1_000, 30)) for i in range(20)] + [(50, None), (51, "too short"), (None, "x")]
     texts = []
