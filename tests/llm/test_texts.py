@@ -254,6 +254,14 @@ def test_copies_of_a_toxic_text_hide_no_toxic_words(spark):
     assert all((found[i] >= 0.5) == (i % 4 == 0) for i in range(200))
 
 
+def test_toxic_words_late_in_a_text_count(spark):
+    rows = [(i, ("storm " * 60 if i % 4 == 0 or i % 4 == 1 and i % 5 else "") + prose(i) + (" grumble" if i % 4 == 0 else "")) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.tag_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()}
+    assert all((found[i] >= 0.5) == (i % 4 == 0) for i in range(200))
+
+
 def test_edited_passages_are_found(spark):
     items = [(i, prose(i + 1_000, 30)) for i in range(20)] + [(50, None), (51, "too short"), (None, "x")]
     texts = []
