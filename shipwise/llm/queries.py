@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwise.llm import bpe, context_tree, hilbert, language, leaks, licenses, simhash, toxicity
+from shipwise.llm import bpe, context_tree, hilbert, language, leaks, licenses, phrases, shards, simhash, toxicity
 from shipwise.sources.tables import read_table
 
 
@@ -66,3 +66,26 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that stand in documents, exactly or with up to a fifth of their words edited."""
     return leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str, shard_count: int = 24) -> DataFrame:
+    """All documents in random order in shards whose row counts differ by one at most.
+
+    ``size`` is the text's length in bytes and eight more for its id.
+    """
+    dealt = shards.deal_rows(read_table(spark, tables_dir, "documents"), shard_count)
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return dealt.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def phrase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
