@@ -109,8 +109,10 @@ def number_words(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and pairs of each shard. The empty phrase stands before every word."""
     for batch in batches:
-        for shard, lang, vocabulary, text in rows(batch):
-            words, vocabulary = np.frombuffer(text, np.int32), pa.array(vocabulary, pa.string())
+        for i in range(len(batch)):
+            # One shard at a time, and its words stay in Arrow's memory.
+            shard, lang, vocabulary, text = (column[i] for column in batch.columns)
+            shard, lang, vocabulary, words = shard.as_py(), lang.as_py(), vocabulary.values, np.frombuffer(text.as_buffer(), np.int32)
             names = ["shard", "lang", "phrase", "n"]
             yield batch_of([pa.array([shard]), pa.array([lang]), pa.array([""]), pa.array([int(np.count_nonzero(words))])], names)
             for found, counts in PhraseIndex(words, 2).phrases(2):
@@ -121,8 +123,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases of three words and more of each shard, all of whose pairs are in ``pairs``."""
     for batch in batches:
-        for lang, vocabulary, text, pairs in rows(batch):
-            words, numbers = np.frombuffer(text, np.int32).astype(np.int64), {w: i for i, w in enumerate(vocabulary, 1)}
+        for i in range(len(batch)):
+            lang, vocabulary, text, pairs = (column[i] for column in batch.columns)
+            lang, vocabulary, pairs = lang.as_py(), vocabulary.values, pairs.as_py()
+            words = np.frombuffer(text.as_buffer(), np.int32).astype(np.int64)
+            numbers = {word: number for number, word in enumerate(vocabulary.to_pylist(), 1)}
             known = np.sort([numbers[a] << 32 | numbers[b] for a, b in (pair.split(" ") for pair in pairs)])
             here = words[:-1] << 32 | words[1:]
             linked = known[np.minimum(np.searchsorted(known, here), len(known) - 1)] == here
@@ -136,7 +141,6 @@ def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shorter = np.insert(words[at], np.flatnonzero(ends) + 1, 0)
             if not len(shorter):
                 continue
-            vocabulary = pa.array(vocabulary, pa.string())
             for found, counts in PhraseIndex(shorter, LONGEST).phrases(LONGEST):
                 if found.shape[1] > 2:
                     for some, n in _slices(found, counts):
