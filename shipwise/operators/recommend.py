@@ -104,6 +104,26 @@ def recommendations(scenarios: DataFrame, products: DataFrame, w: float = 0.5) -
     return recommend(scenario_scores(scenarios, w), products)
 
 
+def changed_recommendations(previous: DataFrame, new: DataFrame, products: DataFrame) -> DataFrame:
+    """Recommendations and line counts of two states of the order lines, side by side.
+
+    Both inputs have ``product_name``, ``recommended_factory`` (NULL for none) and ``lines``.
+    """
+    before = previous.select("product_name", F.col("recommended_factory").alias("previous_recommendation"), F.col("lines").alias("_before"))
+    rows = products.select("product_name", F.col("factory").alias("current_factory")).join(before, "product_name", "left")
+    rows = rows.join(new, "product_name", "left")
+    old, now = F.col("previous_recommendation"), F.col("recommended_factory")
+    return rows.where(old.isNotNull() | now.isNotNull()).select(
+        "product_name",
+        "current_factory",
+        "previous_recommendation",
+        "recommended_factory",
+        (~old.eqNullSafe(now)).alias("is_changed"),
+        F.coalesce(F.col("_before"), F.lit(0)).cast("bigint").alias("previous_lines"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("new_lines"),
+    )
+
+
 def recommendation_moves(recs: DataFrame) -> DataFrame:
     """Products whose recommended factory differs, ranked by lead-time reduction."""
     w = Window.orderBy(F.col("lead_time_reduction_pct").desc_nulls_last(), F.col("product_name"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def latest_per_key(
     df: DataFrame,
-    key: str = "row_id",
+    key: str | Sequence[str] = "row_id",
     order_by: Sequence[Column] | None = None,
     tie_break: Sequence[str] | None = None,
 ) -> DataFrame:
