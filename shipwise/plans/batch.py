@@ -3,6 +3,8 @@ reports, formula scenarios and recommendations."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.operators import enrich as en
@@ -23,6 +25,7 @@ from shipwise.plans.common import (
     scenarios,
 )
 from shipwise.session import save
+from shipwise.sources.csv_files import read_order_csv
 from shipwise.sources.tables import read_table
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,6 +188,19 @@ def formula_recommendations(spark: SparkSession, tables_dir: str, w: float = DEF
     return rc.recommendations(scenarios(spark, tables_dir, dims), dims.products, w)
 
 
+def csv_reallocation(
+    spark: SparkSession, csv_paths: str | Sequence[str], tables_dir: str, w: float = DEFAULT_WEIGHT
+) -> DataFrame:
+    """Write and return a factory recommendation per product for exported order lines.
+
+    ``csv_paths`` names the exports as in :func:`read_order_csv`; ``tables_dir`` holds the
+    lookup tables.
+    """
+    dims = dimensions(spark, tables_dir)
+    enriched = en.enrich_order_lines(read_order_csv(spark, csv_paths), dims)
+    return save(rc.recommendations(sc.formula_scenarios(enriched, dims.factories), dims.products, w), "recommendations")
+
+
 def recommendation_moves(spark: SparkSession, tables_dir: str, w: float = DEFAULT_WEIGHT) -> DataFrame:
     return rc.recommendation_moves(formula_recommendations(spark, tables_dir, w))
 
