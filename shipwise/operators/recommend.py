@@ -124,6 +124,41 @@ def changed_recommendations(previous: DataFrame, new: DataFrame, products: DataF
     )
 
 
+def backtest(scenarios: DataFrame, lines: DataFrame, products: DataFrame, w: float = 0.5) -> DataFrame:
+    """What each year's recommendations gain on the orders of the year after.
+
+    ``scenarios`` has one scenario table per ``year``, and ``lines`` the number of lines per
+    ``year`` and product. Gains compare the recommended factory with the current one under the
+    later year's scenarios: days saved and profit added.
+    """
+    decided = recommend(scenario_scores(scenarios, w, by=("year", "product_name")), products, by=("year", "product_name"))
+    decided = decided.select("year", "product_name", "current_factory", "recommended_factory")
+    # Everything a year is compared with carries the number of the year before.
+    before = (F.col("year") - 1).alias("year")
+    following = lines.select(before, "product_name", F.col("lines").alias("next_lines"))
+    own = decided.select(before, "product_name", F.col("recommended_factory").alias("next_recommended"))
+
+    def outcome(role: str) -> DataFrame:
+        values = F.struct(F.col("avg_predicted_lead_time").alias("lead"), F.col("total_adjusted_profit").alias("profit"))
+        return scenarios.select(before, "product_name", F.col("factory").alias(f"{role}_factory"), values.alias(role))
+
+    rows = decided.join(following, ["year", "product_name"])
+    for role in ("current", "recommended"):
+        rows = rows.join(outcome(role), ["year", "product_name", f"{role}_factory"], "left")
+    rows = rows.join(own, ["year", "product_name"], "left")
+    return rows.select(
+        F.col("year").cast("int").alias("decision_year"),
+        "product_name",
+        "current_factory",
+        "recommended_factory",
+        F.col("next_lines").cast("bigint").alias("next_lines"),
+        (F.col("current.lead") - F.col("recommended.lead")).alias("lead_time_gain"),
+        (F.col("recommended.profit") - F.col("current.profit")).alias("profit_gain"),
+        "next_recommended",
+        F.coalesce(F.col("next_recommended") == F.col("recommended_factory"), F.lit(False)).alias("still_best"),
+    )
+
+
 def recommendation_moves(recs: DataFrame) -> DataFrame:
     """Products whose recommended factory differs, ranked by lead-time reduction."""
     w = Window.orderBy(F.col("lead_time_reduction_pct").desc_nulls_last(), F.col("product_name"))

@@ -16,7 +16,7 @@ Three plans compute the scenario table:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,15 +150,17 @@ def scenarios_by_features(
     ).select(*SCENARIO_COLUMNS)
 
 
-def scenario_statistics(enriched: DataFrame, modes: dict | None = None) -> DataFrame:
+def scenario_statistics(enriched: DataFrame, modes: dict | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Sufficient statistics of the enriched lines per (product, destination, ship mode).
 
     Every column is a sum or count, so statistics of disjoint sets of lines add up; the
-    streaming job maintains them by adding the statistics of each batch.
+    streaming job maintains them by adding the statistics of each batch. ``by`` names further
+    columns to keep apart, such as the year of the order.
     """
     modes = modes or SHIP_MODES
     priced = F.col("gross_profit").isNotNull() & F.col("units").isNotNull()
     return enriched.groupBy(
+        *by,
         "product_name",
         "dest_lat",
         "dest_lon",
@@ -181,9 +183,10 @@ def statistic_aggregates(priced: Column, sign: Column | None = None) -> list[Col
 
 
 def scenarios_from_statistics(
-    stats: DataFrame, factories: DataFrame, rate: float = FREIGHT_RATE_PER_UNIT_KM
+    stats: DataFrame, factories: DataFrame, rate: float = FREIGHT_RATE_PER_UNIT_KM, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Cross the statistics with the factories and finish the scenario aggregates."""
+    """Cross the statistics with the factories and finish the scenario aggregates, apart for
+    each value of the columns ``by``."""
     fac = factories.select(
         "factory", F.col("lat").alias("_f_lat"), F.col("lon").alias("_f_lon")
     )
@@ -194,7 +197,7 @@ def scenarios_from_statistics(
     profit = F.col("priced_profit") - F.lit(rate) * (
         F.col("_km") * F.col("priced_units") - F.col("priced_unit_km")
     )
-    agg = rows.groupBy("product_name", "factory").agg(
+    agg = rows.groupBy(*by, "product_name", "factory").agg(
         F.sum(F.col("lines") * F.col("_km")).alias("_sum_km"),
         F.sum("lines").alias("_lines"),
         F.sum(F.when(timed, F.col("lines") * lead)).alias("_sum_lead"),
@@ -203,6 +206,7 @@ def scenarios_from_statistics(
         F.sum("units").alias("_units"),
     )
     return agg.where(F.col("_lines") > 0).select(
+        *by,
         "product_name",
         "factory",
         (F.col("_sum_km") / F.col("_lines")).alias("avg_distance_km"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipwise.operators import enrich as en
 from shipwise.operators import profiling as pf
@@ -188,6 +189,15 @@ def formula_recommendations(spark: SparkSession, tables_dir: str, w: float = DEF
     return rc.recommendations(scenarios(spark, tables_dir, dims), dims.products, w)
 
 
+def recommendation_backtest(spark: SparkSession, tables_dir: str, w: float = DEFAULT_WEIGHT) -> DataFrame:
+    """Decide on each year's orders and measure the choices on the orders of the year after."""
+    dims = dimensions(spark, tables_dir)
+    enriched = enriched_lines(spark, tables_dir, dims).withColumn("year", F.year("order_date")).where("year is not null")
+    statistics = save(sc.scenario_statistics(enriched, by=["year"]), "yearly_statistics")
+    lines = statistics.groupBy("year", "product_name").agg(F.sum("lines").alias("lines"))
+    return rc.backtest(sc.scenarios_from_statistics(statistics, dims.factories, by=["year"]), lines, dims.products, w)
+
+
 def csv_reallocation(
     spark: SparkSession, csv_paths: str | Sequence[str], tables_dir: str, w: float = DEFAULT_WEIGHT
 ) -> DataFrame:

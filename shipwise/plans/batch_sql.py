@@ -404,6 +404,28 @@ scenarios AS (
     + "\nSELECT * FROM recs"
 )
 
+YEARLY_SCENARIOS_CTE = (
+    CANDIDATES_CTE.split("scenarios AS (")[0]
+    + """scenarios AS (
+    SELECT year(e.order_date) AS year, s.product_name, s.factory, avg(predicted_lead_time) AS avg_predicted_lead_time,
+           coalesce(sum(adjusted_profit), 0.0) AS total_adjusted_profit, count(*) AS lines
+    FROM scored s JOIN enriched e USING (row_id) GROUP BY ALL
+)"""
+)
+
+BACKTEST_SQL = f"""
+WITH {YEARLY_SCENARIOS_CTE}, {scores_cte(by="year, product_name").strip()}, {recommendations_cte("year, product_name").strip()}
+SELECT r.year::INTEGER AS decision_year, r.product_name, r.current_factory, r.recommended_factory, c.lines AS next_lines,
+       c.avg_predicted_lead_time - b.avg_predicted_lead_time AS lead_time_gain,
+       b.total_adjusted_profit - c.total_adjusted_profit AS profit_gain,
+       n.recommended_factory AS next_recommended,
+       coalesce(n.recommended_factory = r.recommended_factory, false) AS still_best
+FROM recs r
+JOIN scenarios c ON c.year = r.year + 1 AND c.product_name = r.product_name AND c.factory = r.current_factory
+JOIN scenarios b ON b.year = r.year + 1 AND b.product_name = r.product_name AND b.factory = r.recommended_factory
+LEFT JOIN recs n ON n.year = r.year + 1 AND n.product_name = r.product_name
+"""
+
 THRESHOLD_SWEEP_SQL = f"""
 WITH {CANDIDATES_CTE}, {scores_cte().strip()}, {recommendations_cte().strip()},
 t AS (SELECT k::INTEGER AS threshold FROM range(-50, 1) r(k))

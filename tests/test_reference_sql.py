@@ -44,6 +44,7 @@ CASES = [
     (batch.priority_weight_sweep, q.WEIGHT_SWEEP_SQL, ["w", "product_name"]),
     (batch.risk_threshold_sweep, q.THRESHOLD_SWEEP_SQL, ["threshold"]),
     (batch.recommendation_flip_points, q.FLIP_POINTS_SQL, ["product_name", "w"]),
+    (batch.recommendation_backtest, q.BACKTEST_SQL, ["decision_year", "product_name"]),
     (routes.route_profile, q.ROUTE_PROFILE_SQL, ["region", "factory"]),
     (models.holdout_split, q.HOLDOUT_SPLIT_SQL, ["row_id"]),
 ]
