@@ -10,18 +10,21 @@
   count) and the driver takes the minimum-norm solution. Full one-hot blocks next to an intercept are collinear by
   construction; the pseudo-inverse gives the unique least-squares fitted values, where an
   iterative solver would only approach them.
-* The forest and the boosted trees are Spark MLlib estimators.
+* The forest is a Spark MLlib estimator; boosting adds up MLlib trees, one per stage.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.functions import seeded_uniform
@@ -146,6 +149,31 @@ def fit_features(
     )
 
 
+@dataclass(frozen=True)
+class BinnedFeatures:
+    """A :class:`FeatureSpec` whose numeric features are numbers of bins, counted from 0."""
+
+    spec: FeatureSpec
+    edges: dict[str, list[float]]
+
+    def array(self) -> Column:
+        numbers = [sum((F.col(c) > edge).cast("double") for edge in self.edges[c]) for c in self.spec.numeric]
+        known = [F.coalesce(F.lit(0.0) + n, F.lit(0.0)) for n in numbers]
+        return F.array(*known, *self.spec.columns()[len(known) :])
+
+    def complete(self) -> Column:
+        return self.spec.complete()
+
+    def vector(self) -> Column:
+        return array_to_vector(self.array())
+
+
+def fit_bins(train: DataFrame, spec: FeatureSpec, bins: int, error: float = 0.001) -> BinnedFeatures:
+    """Bins that hold about equal numbers of training rows."""
+    quantiles = train.approxQuantile(spec.numeric, [i / bins for i in range(1, bins)], error)
+    return BinnedFeatures(spec, {c: sorted(set(values)) for c, values in zip(spec.numeric, quantiles)})
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Least-squares coefficients over a :class:`FeatureSpec`."""
@@ -196,9 +224,9 @@ def fit_least_squares(train: DataFrame, spec: FeatureSpec, label: str = LABEL, r
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted MLlib tree ensemble over a :class:`FeatureSpec`."""
+    """A fitted MLlib tree ensemble over a feature encoding."""
 
-    spec: FeatureSpec
+    spec: FeatureSpec | BinnedFeatures
     model: object
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
@@ -290,24 +318,77 @@ def fit_boosting(
 ) -> TreeModel:
     """Gradient-boosted regression trees on squared loss, no subsampling.
 
-    MLlib fits each tree to the negative gradient of its squared error, ``2 * residual``,
-    so its step size is half the learning rate applied to residuals.
+    The prediction starts at the training mean, and every tree is fitted to what is left and
+    adds ``learning_rate`` of its own. Trees tell rows apart by their bins only, so rows with
+    equal bins and categories are merged first: stages read that table, whose size depends on
+    the features and hardly on the number of lines.
     """
-    est = GBTRegressor(
-        featuresCol="_features_",
-        labelCol=label,
-        maxIter=stages,
-        maxDepth=max_depth,
-        stepSize=learning_rate / 2.0,
-        subsamplingRate=1.0,
-        lossType="squared",
-        seed=seed,
-        maxBins=max_bins,
-        cacheNodeIds=True,
-        maxMemoryInMB=256,
+    binned = fit_bins(train, spec, max_bins)
+    merged = train.groupBy(binned.array().alias("_array_")).agg(
+        F.count(F.lit(1)).cast("double").alias("_weight_"), F.avg(label).alias("_left_")
     )
-    model = est.fit(train.select(spec.vector().alias("_features_"), F.col(label).cast("double").alias(label)))
-    return TreeModel(spec, model)
+    columns = ["_features_", "_weight_", "_left_"]
+    rows = merged.withColumn("_features_", array_to_vector("_array_")).select(*columns)
+    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).persist()
+    names = {"featuresCol": "_features_", "labelCol": "_left_", "weightCol": "_weight_", "predictionCol": "_pred_"}
+    trees, rates, used = [], [], []
+    for stage in range(stages + 1):
+        # A tree without any split predicts the mean.
+        depth, rate = (max_depth, learning_rate) if stage else (0, 1.0)
+        tree = DecisionTreeRegressor(maxDepth=depth, maxBins=max_bins, seed=seed, **names).fit(rows)
+        trees.append(tree)
+        rates.append(rate)
+        for old in used:
+            old.unpersist()
+        used = [rows]
+        left = tree.transform(rows).withColumn("_left_", F.col("_left_") - F.lit(rate) * F.col("_pred_")).select(*columns)
+        rows = left.checkpoint() if stage % 10 == 9 else left.persist()
+    for old in (*used, rows):
+        old.unpersist()
+    return TreeModel(binned, _ensemble(trees, rates))
+
+
+def _ensemble(trees: list, weights: list[float]) -> GBTRegressionModel:
+    """One MLlib model that adds up weighted trees."""
+    context = SparkContext._active_spark_context
+    regression = context._jvm.org.apache.spark.ml.regression
+    members = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    shares = context._gateway.new_array(context._jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        members[i], shares[i] = tree._java_obj, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex}", members, shares, trees[0].numFeatures))
+
+
+def save_model(model: LinearModel | TreeModel | ForestModel, path: str, spark: SparkSession) -> None:
+    """Store a fitted model with its feature encoding in a new folder, for any later session."""
+    features = model.spec
+    description: dict = {"kind": type(model).__name__}
+    if isinstance(features, BinnedFeatures):
+        description["edges"], features = features.edges, features.spec
+    description["features"] = asdict(features)
+    if isinstance(model, LinearModel):
+        description |= {"intercept": model.intercept, "coefficients": model.coefficients}
+    else:
+        parts = model.parts if isinstance(model, ForestModel) else [(1, model.model)]
+        description["trees"] = [n for n, _ in parts]
+        for i, (_, part) in enumerate(parts):
+            part.save(f"{path}/trees_{i}")
+    # Written last: a model without it is not complete.
+    spark.createDataFrame([(json.dumps(description),)], "value string").coalesce(1).write.text(f"{path}/description")
+
+
+def load_model(path: str, spark: SparkSession) -> LinearModel | TreeModel | ForestModel:
+    """A model stored by :func:`save_model`."""
+    description = json.loads(spark.read.text(f"{path}/description").first().value)
+    features = FeatureSpec(**description["features"])
+    if "edges" in description:
+        features = BinnedFeatures(features, description["edges"])
+    if description["kind"] == "LinearModel":
+        return LinearModel(features, description["intercept"], description["coefficients"])
+    if description["kind"] == "TreeModel":
+        return TreeModel(features, GBTRegressionModel.load(f"{path}/trees_0"))
+    parts = [(n, RandomForestRegressionModel.load(f"{path}/trees_{i}")) for i, n in enumerate(description["trees"])]
+    return ForestModel(features, parts)
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
@@ -320,26 +401,13 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
     )
 
 
-@dataclass
-class TrainedModels:
-    """The fitted models in list order, their holdout metrics and the winner's name."""
-
-    spec: FeatureSpec
-    models: dict[str, object]
-    metrics: DataFrame
-    best: str
-
-    def best_model(self):
-        return self.models[self.best]
-
-
-def fit_model(name: str, train: DataFrame, spec: FeatureSpec, **params):
+def fit_model(name: str, train: DataFrame, spec: FeatureSpec, label: str = LABEL, **params):
     if name == "Linear Regression":
-        return fit_least_squares(train, spec)
+        return fit_least_squares(train, spec, label)
     if name == "Random Forest":
-        return fit_forest(train, spec, **params)
+        return fit_forest(train, spec, label, **params)
     if name == "Gradient Boosting":
-        return fit_boosting(train, spec, **params)
+        return fit_boosting(train, spec, label, **params)
     raise ValueError(f"unknown model {name!r}")
 
 
@@ -355,25 +423,6 @@ def leaderboard(metric_rows: list[tuple[str, float, float, float]], spark) -> tu
     return df, metric_rows[best_i][0]
 
 
-def train_models(rows: DataFrame, names: list[str] = MODEL_NAMES, **tree_params) -> TrainedModels:
-    """Fit every model on the training rows of ``rows`` and score them on the holdout rows.
-
-    ``rows`` should be materialised: every fit reads it, the boosted trees many times.
-    """
-    train = rows.where(~F.col("is_test"))
-    test = rows.where(F.col("is_test"))
-    spec = fit_features(train)
-    models, metric_rows = {}, []
-    for name in names:
-        params = tree_params.get(name, {})
-        model = fit_model(name, train, spec, **params)
-        models[name] = model
-        m = regression_metrics(model.transform(test)).first()
-        metric_rows.append((name, m["rmse"], m["mae"], m["r2"]))
-    metrics, best = leaderboard(metric_rows, rows.sparkSession)
-    return TrainedModels(spec, models, metrics, best)
-
-
 def model_scorer(model):
     """A candidate-line scorer that adds ``predicted_lead_time`` with a fitted model."""
 

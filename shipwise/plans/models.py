@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 from shipwise.operators import models as md
 from shipwise.operators import recommend as rc
 from shipwise.operators import scenarios as sc
+from shipwise.operators.enrich import enrich_order_lines
 from shipwise.plans.common import DEFAULT_THRESHOLD, DEFAULT_WEIGHT, dimensions, enriched_lines
-from shipwise.session import save
-from shipwise.sources.tables import table_identity
+from shipwise.plans.uploads import ingest_order_uploads
+from shipwise.session import new_table_path, save
+from shipwise.sources.tables import Dimensions, table_identity
 
-MODEL_COLUMNS = ["row_id", "is_test", md.LABEL, *md.NUMERIC_FEATURES, *md.CATEGORICAL_FEATURES]
+MODEL_COLUMNS = ["row_id", "is_test", *md.NUMERIC_FEATURES, *md.CATEGORICAL_FEATURES]
 ROWS_PER_PARTITION = 250_000
+SCORED_COLUMNS = [
+    "row_id",
+    "order_id",
+    "product_name",
+    "destination",
+    "ship_mode",
+    "received_at",
+    "factory",
+    "distance_km",
+    "predicted_lead_time",
+]
 INPUT_TABLES = ["order_lines", "products", "factories", "destinations"]
 
 
@@ -30,25 +43,28 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.modelling_rows(enriched_lines(spark, tables_dir)).select("row_id", "is_test")
 
 
-def modelling_table(enriched: DataFrame) -> DataFrame:
+def modelling_table(enriched: DataFrame, label: str = md.LABEL) -> DataFrame:
     """Write the modelling rows once; every fit and every boosting stage reads the file.
 
     The forest's bootstrap depends on where rows lie, so rows are dealt by ``row_id`` into
     a number of partitions that depends on the rows alone, and sorted within them.
     """
-    rows = save(md.modelling_rows(enriched).select(*MODEL_COLUMNS), "modelling_rows")
+    rows = save(md.modelling_rows(enriched, label).select(*MODEL_COLUMNS, label), "modelling_rows")
     partitions = max(8, rows.count() // ROWS_PER_PARTITION)
     return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
 
 
 class TrainedModels:
-    """The modelling table of one input, its feature encoding and the models fitted so far."""
+    """The modelling table of one input, its feature encoding and the models fitted so far.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.dims = dimensions(spark, tables_dir)
-        self.enriched = save(enriched_lines(spark, tables_dir, self.dims), "enriched_order_lines")
-        self.rows = modelling_table(self.enriched)
+    ``label`` names the column of ``enriched`` with the lead times to learn. Lines without it
+    are scored, but not learned from.
+    """
+
+    def __init__(self, enriched: DataFrame, dims: Dimensions, label: str = md.LABEL):
+        self.spark, self.dims, self.label = enriched.sparkSession, dims, label
+        self.enriched = save(enriched, "enriched_order_lines")
+        self.rows = modelling_table(self.enriched, label)
         self.train = self.rows.where(~F.col("is_test"))
         self.spec = md.fit_features(self.train)
         self._models: dict[str, object] = {}
@@ -60,7 +76,7 @@ class TrainedModels:
     def model(self, name: str):
         with self._lock:
             if name not in self._models:
-                self._models[name] = md.fit_model(name, self.train, self.spec)
+                self._models[name] = md.fit_model(name, self.train, self.spec, self.label)
             return self._models[name]
 
     def metrics(self) -> DataFrame:
@@ -69,7 +85,7 @@ class TrainedModels:
             test = self.rows.where(F.col("is_test"))
             rows = []
             for name in md.MODEL_NAMES:
-                m = md.regression_metrics(self.model(name).transform(test)).first()
+                m = md.regression_metrics(self.model(name).transform(test), self.label).first()
                 rows.append((name, m["rmse"], m["mae"], m["r2"]))
             metrics, self._best = md.leaderboard(rows, self.spark)
             self._metrics = save(metrics, "model_metrics")
@@ -96,7 +112,8 @@ def trained_models(spark: SparkSession, tables_dir: str) -> TrainedModels:
     key = table_identity(spark, tables_dir, INPUT_TABLES)
     with _STORE_LOCK:
         if key not in _STORE:
-            _STORE[key] = TrainedModels(spark, tables_dir)
+            dims = dimensions(spark, tables_dir)
+            _STORE[key] = TrainedModels(enriched_lines(spark, tables_dir, dims), dims)
         return _STORE[key]
 
 
@@ -140,6 +157,42 @@ def factory_reallocation(spark: SparkSession, tables_dir: str, w: float = DEFAUL
     return save(rc.recommendations(t.scenarios(), t.dims.products, w), "recommendations")
 
 
+def measured_reallocation(enriched: DataFrame, dims: Dimensions, label: str, w: float = DEFAULT_WEIGHT) -> DataFrame:
+    """Recommend a factory per product from measured lead times.
+
+    ``label`` names the column of the enriched lines with the measured days, NULL where none
+    were measured. The models learn from measured lines, and the best of them scores all lines
+    at all factories. ``observed_lead_time`` is the mean of a product's measured days. Writes
+    the model metrics and the recommendations.
+    """
+    t = TrainedModels(enriched, dims, label)
+    observed = t.enriched.groupBy("product_name").agg(F.avg(label).alias("observed_lead_time"))
+    found = rc.recommendations(t.scenarios(), dims.products, w).join(observed, "product_name", "left")
+    first = ["product_name", "current_factory", "recommended_factory", "observed_lead_time"]
+    return save(found.select(*first, *[c for c in found.columns if c not in first]), "recommendations")
+
+
+def save_best_model(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Store the best lead-time model of the order lines in a new folder at ``path``."""
+    md.save_model(trained_models(spark, tables_dir).best_model(), path, spark)
+
+
+def score_uploaded_lines(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Write and return the predicted lead time of every uploaded line that can be located.
+
+    The model comes from ``model_path``, where :func:`save_best_model` has stored it, and is
+    not fitted again. Without a path the best model is stored first.
+    """
+    if model_path is None:
+        model_path = new_table_path(spark, "lead_time_model")
+        save_best_model(spark, tables_dir, model_path)
+    model = md.load_model(model_path, spark)
+    records = ingest_order_uploads(spark, tables_dir).withColumn("loaded_at", F.col("received_at"))
+    located = enrich_order_lines(records, dimensions(spark, tables_dir))
+    scored = model.transform(located, "predicted_lead_time")
+    return save(scored.select(*SCORED_COLUMNS), "uploaded_line_scores")
+
+
 def model_holdout_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout residuals of every model per region and ship mode: where the lead time is
     hard to predict, and whether a model is biased there."""
