@@ -4,7 +4,7 @@ exported ship dates, and the factory/destination lookups behind maps and distanc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwise.functions import LEAD_TIME_FLOOR_DAYS, formula_lead_time, haversine_km
@@ -96,6 +96,31 @@ def lead_time_box_stats(enriched: DataFrame, by: str = "region", value: str = "l
     )
 
 
+def box_stats_of_counts(counts: DataFrame, by: str, value: str, count: str) -> DataFrame:
+    """The statistics of :func:`lead_time_box_stats` from the number of rows per group and value.
+
+    For values of limited precision, such as rounded days, of which a group has few.
+    """
+    upto = Window.partitionBy(by).orderBy(value)
+    ranked = counts.withColumn("_end", F.sum(count).over(upto)).withColumn("_n", F.sum(count).over(Window.partitionBy(by)))
+
+    def quantile(share: float) -> Column:
+        place = (F.col("_n") - 1) * F.lit(share)
+        low, high = (F.min(F.when(F.col("_end") > rank, F.col(value))) for rank in (F.floor(place), F.ceil(place)))
+        return low + F.max(place - F.floor(place)) * (high - low)
+
+    boxes = ranked.groupBy(by).agg(
+        F.first("_n").alias("n"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
+    )
+    reach = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    below, above = F.col(value) < F.col("q1") - reach, F.col(value) > F.col("q3") + reach
+    return counts.join(boxes, by).groupBy(by, "n", "q1", "median", "q3").agg(
+        F.min(F.when(~below, F.col(value))).alias("lower_whisker"),
+        F.max(F.when(~above, F.col(value))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(below | above, F.col(count))), F.lit(0)).cast("bigint").alias("outliers"),
+    )
+
+
 def approx_lead_time_by_region(
     enriched: DataFrame, by: str = "region", value: str = "lead_time_days", accuracy: int = 10000
 ) -> DataFrame:

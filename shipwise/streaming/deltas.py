@@ -2,8 +2,8 @@
 
 Each micro-batch is reduced to the newest version of every line it carries, enriched,
 and compared with the line's previous current version, looked up among the versions
-stored by earlier batches (a semi-join on the batch's keys over a narrow log, in the
-JVM). A strictly newer version emits the old contribution with sign -1 and the new one
+stored by earlier batches. These lie in buckets by ``row_id``, of which a batch reads only
+those it touches. A strictly newer version emits the old contribution with sign -1 and the new one
 with sign +1; anything else emits nothing. Summing the signed rows of all batches gives
 the sums over current versions.
 
@@ -21,8 +21,7 @@ from pyspark.sql import types as T
 
 from shipwise.functions import SHIP_MODES, ship_mode_base_days, ship_mode_km_per_day
 from shipwise.operators.scenarios import statistic_aggregates
-from shipwise.operators.versions import latest_per_key
-from shipwise.streaming.tables import BATCH, VersionLog, _fs
+from shipwise.streaming.tables import VersionLog
 
 CONTRIBUTION_FIELDS = [
     T.StructField("matched", T.BooleanType()),
@@ -34,7 +33,10 @@ CONTRIBUTION_FIELDS = [
     T.StructField("units", T.LongType()),
     T.StructField("gross_profit", T.DoubleType()),
     T.StructField("distance_km", T.DoubleType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("lead_time_days", T.DoubleType()),
 ]
+STATE_BUCKETS = 32
 CONTRIBUTION_COLUMNS = [f.name for f in CONTRIBUTION_FIELDS]
 CONTRIBUTION_SCHEMA = T.StructType(
     [T.StructField("row_id", T.LongType()), T.StructField("loaded_at", T.TimestampNTZType())] + CONTRIBUTION_FIELDS
@@ -47,13 +49,8 @@ DELTA_SCHEMA = T.StructType(
 class ContributionLog(VersionLog):
     """Current contribution of every line, as appended versions resolved on read."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, CONTRIBUTION_SCHEMA)
-
-    def previous(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """Latest stored version of each key, as of the start of batch ``batch_id``."""
-        earlier = self.versions(before=batch_id).join(keys, "row_id", "left_semi")
-        return latest_per_key(earlier, "row_id", [F.col("loaded_at").desc(), F.col(BATCH).asc()]).drop(BATCH)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = STATE_BUCKETS):
+        super().__init__(spark, path, CONTRIBUTION_SCHEMA, buckets=buckets)
 
     def deltas(self, newest: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """(winning new versions, signed deltas) for the newest version per key of a batch."""
@@ -86,20 +83,7 @@ def factory_count_deltas(deltas: DataFrame) -> DataFrame:
     return deltas.where(F.col("matched")).groupBy("factory").agg(F.sum("sign").cast("bigint").alias("orders"))
 
 
-class DeltaLog:
-    """Aggregated signed rows per batch; reads sum one copy of every batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
-
-    def rows(self) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        fs, path = _fs(self.spark, self.path)
-        df = self.spark.read.schema(full).parquet(self.path) if fs.exists(path) else self.spark.createDataFrame([], full)
-        return df.dropDuplicates([BATCH, *self.keys])
-
-    def totals(self, sums: list[str]) -> DataFrame:
-        return self.rows().groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in sums])
+def lead_time_deltas(deltas: DataFrame) -> DataFrame:
+    """Lines gained and lost per region and lead time."""
+    timed = F.col("matched") & F.col("region").isNotNull() & F.col("lead_time_days").isNotNull()
+    return deltas.where(timed).groupBy("region", "lead_time_days").agg(F.sum("sign").cast("bigint").alias("lines"))

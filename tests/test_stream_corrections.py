@@ -4,11 +4,12 @@ import datetime as dt
 import os
 
 from shipwise.operators.enrich import enrich_order_lines
-from shipwise.operators.reports import orders_by_facility
+from shipwise.operators.reports import lead_time_box_stats, orders_by_facility
 from shipwise.operators.scenarios import formula_scenarios
 from shipwise.operators.versions import current_order_lines
 from shipwise.sources.tables import ORDER_LINES_SCHEMA, Dimensions
-from shipwise.streaming import jobs
+from shipwise.streaming import deltas, jobs
+from shipwise.streaming.tables import TotalsLog
 from tests.compare import _close
 
 T1, T2, T0 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2023, 12, 1)
@@ -64,3 +65,39 @@ def test_scenarios_follow_corrections(spark, scratch):
     assert len(g) == len(w) == 2
     for a, b in zip(g, w):
         assert all(_close(x, y, 1e-9, 1e-9) for x, y in zip(a, b)), (a, b)
+
+
+def test_lead_times_follow_corrections(spark, scratch):
+    src = os.path.join(scratch, "loads")
+    _write_loads(spark, src)
+    dims = _dims(spark)
+    got = jobs.stream_lead_time_by_region(spark, f"{src}/*", os.path.join(scratch, "b"), dims, max_files_per_trigger=1)
+    everything = spark.read.schema(ORDER_LINES_SCHEMA).parquet(f"{src}/*")
+    want = lead_time_box_stats(enrich_order_lines(current_order_lines(everything), dims))
+    assert got.columns == want.columns
+    (g,), (w,) = got.collect(), want.collect()
+    assert g.n == 2 and all(_close(x, y, 1e-9, 1e-9) for x, y in zip(g, w)), (g, w)
+
+
+def test_a_batch_looks_only_into_the_buckets_of_its_lines(spark, scratch):
+    log = deltas.ContributionLog(spark, f"{scratch}/log", buckets=8)
+    fields = log.schema.fieldNames()
+    row = lambda row_id, day: tuple({"row_id": row_id, "loaded_at": dt.datetime(2024, 1, day)}.get(f) for f in fields)
+    log.append(spark.createDataFrame([row(i * 5_000, 1) for i in range(40)], log.schema), 0)
+    log.append(spark.createDataFrame([row(5_000, 2)], log.schema), 1)
+    earlier = log.previous(spark.createDataFrame([(5_000,), (5_001,)], "row_id long"), 2)
+    assert [(r.row_id, r.loaded_at.day) for r in earlier.collect()] == [(5_000, 2)]
+    plan = earlier._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_batch" in plan and "_bucket" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_totals_survive_repeated_batches_and_compaction(spark, scratch):
+    schema = spark.createDataFrame([], "name string, lines long").schema
+    log = TotalsLog(spark, f"{scratch}/totals", schema, ["lines"])
+    changes = [[("a", 3), (None, 1)], [("a", -1)], [("a", 5), ("b", 2)]]
+    for batch_id, rows in enumerate(changes):
+        for _ in range(2):  # as after a failure
+            log.append(spark.createDataFrame(rows, schema), batch_id)
+        if batch_id == 1:
+            log.compact(batch_id)
+    assert {r.name: r.lines for r in log.totals().collect()} == {"a": 7, "b": 2, None: 1}
