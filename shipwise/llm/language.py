@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.llm.arrow import batch_of, rows
+from shipwise.llm.arrow import batch_of, rows, said_of_text
 from shipwise.llm.bpe import groups
 
 WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -163,9 +163,11 @@ def best_path(scores: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) ->
     return out
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None, beside: str | None = None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``spans`` of every row of ``docs``.
 
+    With ``beside`` the rows of ``docs`` themselves, with the last three in a column of that name.
+
     ``lang_pred`` is the language with most letters, ``score`` its share of them. Spans
     cover the text's words in order: language, first word and number of words. A text that
     is null or has no letters is ``und`` with score 0 and no spans; so is every text if
@@ -203,9 +205,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 as_dicts = [[dict(zip(("lang", "first_word", "n_words"), s)) for s in own] for own in spans]
                 yield batch_of([ids, pa.array(found, pa.string()), shares, pa.array(as_dicts, pa.list_(span))], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        label, "doc_id long, lang_pred string, score double, spans array<struct<lang:string,first_word:long,n_words:long>>"
-    )
+    schema = "lang_pred string, score double, spans array<struct<lang:string,first_word:long,n_words:long>>"
+    if beside:
+        return docs.withColumn(beside, said_of_text(label, schema))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, f"doc_id long, {schema}")
 
 
 def learns(modulus: int, held_out: int) -> Column:

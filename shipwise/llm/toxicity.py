@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.llm.arrow import batch_of, rows
+from shipwise.llm.arrow import batch_of, rows, said_of_text
 from shipwise.session import save
 
 WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -190,9 +190,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     return ToxicityModel(toxic_words, emit, step)
 
 
-def tag_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
+def tag_toxicity(docs: DataFrame, model: ToxicityModel | None, beside: str | None = None) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``spans`` of every row of ``docs``.
 
+    With ``beside`` the rows of ``docs`` themselves, with the last two in a column of that name.
+
     Spans are the words more likely toxic than not: where each starts and ends in the text,
     in characters, and its probability. Null and empty texts, and all texts if there is no
     model, score 0.
@@ -223,6 +225,7 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
                 spans.append(own)
             yield batch_of([batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))], ["doc_id", "score", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        tag, "doc_id long, score double, spans array<struct<start:long,end:long,probability:double>>"
-    )
+    schema = "score double, spans array<struct<start:long,end:long,probability:double>>"
+    if beside:
+        return docs.withColumn(beside, said_of_text(tag, schema))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tag, f"doc_id long, {schema}")
