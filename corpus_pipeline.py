@@ -9,7 +9,6 @@ followed from stage to stage and go in the first stage that decides by id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shipwise.llm import bpe, language, leaks, simhash, toxicity
 from shipwise.session import save
@@ -17,23 +16,26 @@ from shipwise.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and those where no language has half of the letters."""
-    found = save(language.identify_languages(docs, language.learn_languages(docs)).select("doc_id", "lang_pred", "score"), "languages")
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < 0.5)).select("doc_id")
-    return docs.where("doc_id is not null").join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop texts in no language, such as those without letters. Mixed ones stay."""
+    found = language.identify_languages(docs, language.learn_languages(docs), beside="_language")
+    return found.where("doc_id is not null and _language.lang_pred <> 'und'").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that are more likely toxic than not."""
     model = toxicity.learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    scores = save(toxicity.tag_toxicity(docs, model).select("doc_id", "score"), "toxicity")
-    return docs.where("doc_id is not null").join(scores.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.tag_toxicity(docs, model, beside="_toxicity").where("_toxicity.score < 0.5").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, and one of
+    equal rows."""
     groups = save(simhash.near_duplicates(docs, shingle_words=3, max_distance=2), "near_duplicates")
-    return docs.where("doc_id is not null").join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.where("doc_id is not null").join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Few ids occur twice, if any: only their rows are compared.
+    repeated = save(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    twice = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(twice)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
