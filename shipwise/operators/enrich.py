@@ -152,7 +152,7 @@ def assignment_check(products: DataFrame, factories: DataFrame, lines: DataFrame
         .otherwise(F.lit("ok"))
     )
     return (
-        products.join(F.broadcast(known), "factory", "left")
+        products.join(known, "factory", "left")
         .join(per_product, "product_name", "left")
         .select(
             "product_name",
@@ -193,10 +193,10 @@ def key_mismatch_report(lines: DataFrame, products: DataFrame, destinations: Dat
     ).select("_kv.key_name", "_kv.value")
     counts = pairs.groupBy("key_name", "value").agg(F.count(F.lit(1)).alias("lines"))
     exact = lookup.select("key_name", F.col("lookup").alias("value"))
-    missing = counts.join(F.broadcast(exact), ["key_name", "value"], "left_anti")
+    missing = counts.join(exact, ["key_name", "value"], "left_anti")
     near = lookup.groupBy("key_name", _fold(F.col("lookup")).alias("_folded")).agg(F.min("lookup").alias("near_match"))
     return missing.join(
-        F.broadcast(near), (missing["key_name"] == near["key_name"]) & (_fold(missing["value"]) == near["_folded"]), "left"
+        near, (missing["key_name"] == near["key_name"]) & (_fold(missing["value"]) == near["_folded"]), "left"
     ).select(
         missing["key_name"],
         "value",

@@ -213,3 +213,14 @@ def preview_tail(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
     last = df.orderBy(*[F.col(c).desc() for c in order_by]).limit(n)
     w = Window.orderBy(*order_by)
     return last.select(F.row_number().over(w).cast("int").alias("position"), *df.columns)
+
+
+def transposed(preview: DataFrame) -> DataFrame:
+    """A preview with one row per column, in the table's order: ``column_name`` and the values
+    of each previewed row as text, in columns named by their ``position``."""
+    columns = [c for c in preview.columns if c != "position"]
+    cells = F.posexplode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    positions = [row.position for row in preview.select("position").orderBy("position").collect()]  # the few previewed rows
+    by_column = preview.select("position", cells.alias("place", "cell")).groupBy("place", "cell.column_name")
+    wide = by_column.pivot("position", positions).agg(F.first("cell.value"))
+    return wide.orderBy("place").drop("place")

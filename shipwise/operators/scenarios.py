@@ -192,7 +192,7 @@ def scenarios_from_statistics(
     )
     km = haversine_km(F.col("_f_lat"), F.col("_f_lon"), F.col("dest_lat"), F.col("dest_lon"))
     timed = F.col("base_days").isNotNull()
-    rows = stats.crossJoin(F.broadcast(fac)).withColumn("_km", km)
+    rows = stats.crossJoin(fac).withColumn("_km", km)
     lead = F.col("base_days") + F.col("_km") / F.col("km_per_day")
     profit = F.col("priced_profit") - F.lit(rate) * (
         F.col("_km") * F.col("priced_units") - F.col("priced_unit_km")
@@ -228,7 +228,7 @@ def compare_facilities(scenarios: DataFrame, products: DataFrame, product: str)
     current = products.where(F.col("product_name") == F.lit(product)).select(
         F.col("factory").alias("_current")
     )
-    rows = scenarios.where(F.col("product_name") == F.lit(product)).crossJoin(F.broadcast(current))
+    rows = scenarios.where(F.col("product_name") == F.lit(product)).crossJoin(current)
     w = Window.orderBy(F.col("avg_predicted_lead_time").asc_nulls_last(), F.col("factory"))
     return rows.select(
         F.row_number().over(w).alias("position"),

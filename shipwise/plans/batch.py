@@ -92,12 +92,14 @@ def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.describe_categorical(lines, pf.categorical_columns(lines, exclude=("loaded_at",)))
 
 
-def preview_head(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return pf.preview_head(raw_lines(spark, tables_dir), ["row_id", "loaded_at"], n)
+def preview_head(spark: SparkSession, tables_dir: str, n: int = 5, transposed: bool = False) -> DataFrame:
+    preview = pf.preview_head(raw_lines(spark, tables_dir), ["row_id", "loaded_at"], n)
+    return pf.transposed(preview) if transposed else preview
 
 
-def preview_tail(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return pf.preview_tail(raw_lines(spark, tables_dir), ["row_id", "loaded_at"], n)
+def preview_tail(spark: SparkSession, tables_dir: str, n: int = 5, transposed: bool = False) -> DataFrame:
+    preview = pf.preview_tail(raw_lines(spark, tables_dir), ["row_id", "loaded_at"], n)
+    return pf.transposed(preview) if transposed else preview
 
 
 # --- reports over enriched lines -----------------------------------------------------
