@@ -10,9 +10,11 @@ A byte's probability depends on it and the bytes before it alone, so each distin
 is scored once, however often it occurs:
 
 1. texts are dealt into blocks of bounded size, and each block lists its distinct contexts
-   and words with their counts in training texts;
-2. Spark sums the counts level by level from the longest contexts to the empty one, and
-   carries the mixed estimates back by joining each level with the next longer one;
+   and words with their counts in training texts, which Spark sums;
+2. contexts are packed with the nearest byte first, so all longer contexts of a node lie
+   together. One shuffle by the ``SPLIT`` nearest bytes gives every task whole subtrees. Only
+   the few nodes above them span tasks; these are summed first, and every task then mixes
+   its subtrees below them;
 3. each block meets the scores of its own contexts and adds them up along its texts. No task
    holds more than one block's contexts, and every context that was counted has its node.
 """
@@ -22,6 +24,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,9 @@ from shipwise.llm.arrow import batch_of, rows
 from shipwise.session import save
 
 DEPTH = 5
+"""Bytes in the longest contexts; 7 at most, as a context and its byte are one integer."""
+SPLIT = 2
+"""Contexts that agree in this many nearest bytes are mixed by one task."""
 
 END = b"\n"
 """The token that ends a text; words hold no white space."""
@@ -40,11 +46,14 @@ BLOCK_BYTES = 32_000_000
 """Text in a block, about."""
 PIECE_BYTES = 8_000_000
 """Text that a task looks at in one go."""
+PIECE_CONTEXTS = 500_000
+"""Contexts that a task mixes in one go, unless more agree in the nearest bytes."""
 
 
 def byte_contexts(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of every text, given as its tokens: the byte with the ``DEPTH`` bytes
-    before it, as one integer (the byte itself lowest), and where each text starts.
+    before it, as one integer (the nearest byte highest, the byte itself lowest), and where
+    each text starts.
 
     A space follows every word; before a text stand zeros and a space.
     """
@@ -53,7 +62,7 @@ def byte_contexts(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(text) for text in joined])
     data = np.frombuffer(b"".join(joined), np.uint8)
     contexts = np.zeros(len(data) - DEPTH, np.int64)
-    for back in range(DEPTH, -1, -1):
+    for back in (*range(1, DEPTH + 1), 0):
         contexts <<= 8
         contexts |= data[DEPTH - back : len(data) - back]
     # The bytes before a text are no part of it.
@@ -115,82 +124,166 @@ def _block_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch_of([np.full(len(part), block, np.int32), pa.nulls(len(part), pa.binary()), part, times[at : at + 100_000]], names)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x >= 0.5, by Stirling's series at x + 6."""
     z = x + 6
-    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
-
-
-def _decisions(contexts: DataFrame) -> DataFrame:
-    """The eight decisions on the last byte of every ``context``: the bytes ``before`` it, the
-    decisions already ``taken`` on the byte (after a leading 1), and the next one, ``bit``."""
-    byte = F.col("context").bitwiseAND(F.lit(255))
-    return contexts.select("*", byte.alias("byte"), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")).select(
-        *contexts.columns,
-        F.shiftright("context", 8).alias("before"),
-        F.expr("cast(shiftleft(1L, i) + shiftright(byte, 8 - i) as int)").alias("taken"),
-        F.expr("shiftright(byte, 7 - i) & 1").alias("bit"),
-    )
+    series = (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3)
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+
 
+@dataclass
+class Level:
+    """The nodes of one depth of the tree. A node is a context with the decisions already
+    taken on the next byte (after a leading 1), which are the lowest byte of its ``key``.
 
-def tree_levels(contexts: DataFrame) -> list[DataFrame]:
-    """The nodes of the weighted tree by depth, from ``context`` (as ``byte_contexts`` packs
-    it) and ``n``, its count in training texts, which may be 0.
+    ``ones`` of its ``n`` next decisions in training texts were a 1; ``weighted`` is the
+    logarithm of its mixed probability of all of them, and ``stop`` the weight of its own
+    estimate against those of longer contexts.
+    """
 
-    A node is a context (``before``) with the decisions ``taken`` on the next byte; ``one`` is
-    its estimate that the next decision is a 1, and ``stop`` the weight of this estimate
-    against those of longer contexts.
+    key: np.ndarray
+    ones: np.ndarray
+    n: np.ndarray
+    weighted: np.ndarray
+    stop: np.ndarray
+
+    @classmethod
+    def of(cls, key: np.ndarray, ones: np.ndarray, n: np.ndarray, longer: np.ndarray | None = None) -> Level:
+        """``longer``: the sum of ``weighted`` over the next longer contexts, if there are any."""
+        own = _log_gamma(ones + 0.5) + _log_gamma(n - ones + 0.5) - math.log(math.pi) - _log_gamma(n + 1.0)
+        own = np.where(n > 0, own, 0.0)
+        if longer is None:
+            return cls(key, ones, n, own, np.ones(len(key)))
+        weighted = np.logaddexp(own, longer) - math.log(2)
+        return cls(key, ones, n, weighted, np.exp(own - math.log(2) - weighted))
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The keys one byte shorter, which of them each node has, and their sums of ``ones``,
+        ``n`` and ``weighted``."""
+        eight = np.uint64(8)
+        keys, at = np.unique(self.key >> eight >> eight << eight | self.key & np.uint64(255), return_inverse=True)
+        return keys, at, [np.bincount(at, x, len(keys)) for x in (self.ones, self.n, self.weighted)]
+
+    def mix(self, above: np.ndarray) -> np.ndarray:
+        """Carry estimates of a 1 down to these nodes. Three rows, of the shorter contexts in
+        ``above``: what they add to the estimate; the weight left to longer ones; and the
+        estimate if no longer one was seen in training."""
+        mixed, rest, best = above
+        one = (self.ones + 0.5) / (self.n + 1)
+        return np.stack([mixed + rest * self.stop * one, rest * (1 - self.stop), np.where(self.n > 0, mixed + rest * one, best)])
+
+
+NOTHING_KNOWN = np.array([[0.0], [1.0], [0.5]])
+
+
+@dataclass
+class Subtrees:
+    """The nodes of contexts that agree in their ``SPLIT`` nearest bytes with no others.
+
+    ``levels`` start with the longest contexts; ``shorter[i]`` says which node of the next
+    level each node of ``levels[i]`` belongs to. ``places`` and ``bits`` have the eight
+    decisions on each context's last byte.
     """
-    level = _decisions(contexts).groupBy("before", "taken").agg(F.sum(F.col("n") * F.col("bit")).alias("ones"), F.sum("n").alias("n"))
-    level = level.withColumn("longer", F.lit(None).cast("double"))
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        own = (
-            _log_gamma(F.col("ones") + 0.5)
-            + _log_gamma(F.col("n") - F.col("ones") + 0.5)
-            - math.log(math.pi)
-            - _log_gamma(F.col("n") + 1.0)
-        )
-        # ln of (e^own + e^longer) / 2, where there are longer contexts.
-        top = F.greatest("own", "longer")
-        both = top + F.log(F.exp(F.col("own") - top) + F.exp(F.col("longer") - top)) - math.log(2)
-        level = level.withColumn("own", F.when(F.col("n") > 0, own).otherwise(0.0))
-        level = level.withColumn("weighted", F.when(F.col("longer").isNull(), F.col("own")).otherwise(both))
-        stop = F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("own") - math.log(2) - F.col("weighted")))
-        level = save(level.select("before", "taken", "ones", "n", "weighted", stop.alias("stop")), "context_tree_level")
-        levels.insert(0, level.select("before", "taken", "n", ((F.col("ones") + 0.5) / (F.col("n") + 1)).alias("one"), "stop"))
-        shorter = F.col("before").bitwiseAND(F.lit((1 << 8 * max(depth - 1, 0)) - 1))
-        level = level.groupBy(shorter.alias("before"), "taken").agg(
-            F.sum("ones").alias("ones"), F.sum("n").alias("n"), F.sum("weighted").alias("longer")
-        )
-    return levels
+
+    levels: list[Level]
+    shorter: list[np.ndarray]
+    places: list[np.ndarray]
+    bits: list[np.ndarray]
+
+    @classmethod
+    def of(cls, contexts: np.ndarray, n: np.ndarray) -> Subtrees:
+        """From distinct contexts in order, as unsigned integers."""
+        byte, before = contexts & np.uint64(255), contexts & ~np.uint64(255)
+        keys, ones, counts, places, bits, known = [], [], [], [], [], 0
+        for i in range(8):
+            key = before | np.uint64(1 << i) | byte >> np.uint64(8 - i)
+            bit = (byte >> np.uint64(7 - i) & np.uint64(1)).astype(np.int64)
+            new = np.ones(len(key), bool)
+            new[1:] = key[1:] != key[:-1]
+            starts = np.flatnonzero(new)
+            keys.append(key[starts])
+            ones.append(np.add.reduceat(n * bit, starts))
+            counts.append(np.add.reduceat(n, starts))
+            places.append(np.cumsum(new) - 1 + known)
+            bits.append(bit == 1)
+            known += len(starts)
+        levels, shorter = [Level.of(*(np.concatenate(x) for x in (keys, ones, counts)))], []
+        for _ in range(DEPTH - SPLIT):
+            key, at, sums = levels[-1].sums()
+            levels.append(Level.of(key, *sums))
+            shorter.append(at)
+        return cls(levels, shorter, places, bits)
+
+    def scores(self, top: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+        """Log10 of the probability of each context's last byte; ``top`` has the keys of the
+        nodes above, in order, and ``estimates`` what ``mix`` gave for them."""
+        key, at, _ = self.levels[-1].sums()
+        above = estimates[:, np.searchsorted(top, key)[at]]
+        for level, at in zip(self.levels[::-1], [*self.shorter[::-1], None]):
+            above = level.mix(above)
+            above = above if at is None else above[:, at]
+        best = above[2]
+        return sum(np.log10(np.where(bit, best[at], 1 - best[at])) for at, bit in zip(self.places, self.bits))
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Subtrees]]:
+    """Ordered contexts with their subtrees, cut only where the nearest bytes change."""
+    held, size = [], 0
+
+    def take(contexts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, Subtrees]:
+        order = np.argsort(contexts)
+        return contexts[order], Subtrees.of(contexts[order], n[order])
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+        size += len(batch)
+        if size >= PIECE_CONTEXTS:
+            contexts, n = (np.concatenate(x) for x in zip(*held))
+            nearest = contexts >> np.uint64(8 * (DEPTH - SPLIT + 1))
+            last = np.flatnonzero(nearest != nearest[-1])
+            cut = last[-1] + 1 if len(last) else 0
+            if cut:
+                yield take(contexts[:cut], n[:cut])
+            held = [(contexts[cut:], n[cut:])]
+            # If little could be taken, wait until there is as much again.
+            size = 0 if len(contexts) - cut >= PIECE_CONTEXTS else len(contexts) - cut
+    if held:
+        yield take(*(np.concatenate(x) for x in zip(*held)))
 
 
 def context_scores(contexts: DataFrame) -> DataFrame:
     """``score`` of every distinct ``context``: log10 of the probability of its last byte
-    after the bytes before it, learned from all counts ``n``."""
-    levels = tree_levels(contexts)
-    # ``mixed``: what the contexts so far add to the estimate; ``rest``: the weight left to
-    # longer ones; ``best``: the estimate if no longer one was seen in training.
-    mixed, rest, best = F.lit(0.0), F.lit(1.0), F.lit(0.5)
-    above = None
-    for depth, level in enumerate(levels):
-        if above is not None:
-            shorter = F.col("before").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))
-            level = level.withColumn("shorter", shorter).join(above, ["shorter", "taken"])
-            mixed, rest, best = F.col("mixed"), F.col("rest"), F.col("best")
-        level = level.select(
-            "before",
-            "taken",
-            (mixed + rest * F.col("stop") * F.col("one")).alias("mixed"),
-            (rest * (1 - F.col("stop"))).alias("rest"),
-            F.when(F.col("n") > 0, mixed + rest * F.col("one")).otherwise(best).alias("best"),
-        )
-        above = level.withColumnRenamed("before", "shorter")
-    likely = F.when(F.col("bit") == 1, F.col("best")).otherwise(1 - F.col("best"))
-    decided = _decisions(contexts.select("context")).join(level.select("before", "taken", "best"), ["before", "taken"])
-    return decided.groupBy("context").agg(F.sum(F.log10(likely)).alias("score"))
+    after the bytes before it, learned from all counts ``n`` (which may be 0)."""
+    nearest = F.shiftrightunsigned("context", 8 * (DEPTH - SPLIT + 1))
+    ordered = contexts.select("context", F.col("n").cast("long")).repartition(nearest).sortWithinPartitions("context")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, trees in _subtrees(batches):
+            key, _, sums = trees.levels[-1].sums()
+            yield batch_of([key.astype(np.int64), *sums], ["key", "ones", "n", "longer"])
+
+    summed = ordered.mapInArrow(add_up, "key long, ones double, n double, longer double").groupBy("key")
+    # At most 255 decisions after each of 256 bytes, however large the corpus.
+    rows = summed.agg(*(F.sum(c).alias(c) for c in ("ones", "n", "longer"))).orderBy("key").toPandas()
+    levels, shorter = [Level.of(rows["key"].to_numpy(np.uint64), *(rows[c].to_numpy(float) for c in ("ones", "n", "longer")))], []
+    for _ in range(SPLIT - 1):
+        key, at, sums = levels[-1].sums()
+        levels.append(Level.of(key, *sums))
+        shorter.append(at)
+    estimates = levels[-1].mix(np.repeat(NOTHING_KNOWN, len(levels[-1].key), axis=1))
+    for level, at in zip(levels[-2::-1], shorter[::-1]):
+        estimates = level.mix(estimates[:, at])
+    top = levels[0].key
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, trees in _subtrees(batches):
+            found = trees.scores(top, estimates)
+            for at in range(0, len(own), 100_000):
+                yield batch_of([own[at : at + 100_000].view(np.int64), found[at : at + 100_000]], ["context", "score"])
+
+    return ordered.mapInArrow(score, "context long, score double")
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -198,12 +291,13 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one word frequencies, for comparison)
-    and ``score`` (the context tree). A null text counts as empty: one end token. The scores
-    of rows that share a ``doc_id`` are added up; rows without one are left out. If there is
-    nothing to learn from, every decision has probability one half.
+    and ``score`` (the context tree), one row for each of ``docs``, also for rows that share a
+    ``doc_id`` or have none. A null text counts as empty: one end token. If there is nothing
+    to learn from, every decision has probability one half.
     """
     spark = docs.sparkSession
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), learn.alias("learn"))
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(size // BLOCK_BYTES + 1, 2 * spark.sparkContext.defaultParallelism)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
@@ -226,7 +320,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 counts.update(zip(word.filter(known).to_pylist(), value.filter(known).to_pylist()))
                 known = context.is_valid()
                 found.append((context.filter(known).to_numpy(), value.filter(known).to_numpy()))
-                known = doc_id.is_valid()
+                known = text.is_valid()
                 yield batch_of([doc_id.filter(known), text.filter(known)], ["doc_id", "text"])
 
         keys = None
@@ -260,11 +354,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         texts.select("block", none("binary", "word"), none("long", "context"), none("double", "value"), "doc_id", "text"),
     ]
     together = tables[0].union(tables[1]).union(tables[2]).repartitionById(blocks, F.col("block"))
-    scored = together.sortWithinPartitions(F.col("doc_id").isNotNull()).mapInArrow(
+    scored = together.sortWithinPartitions(F.col("text").isNotNull()).mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
-    return (
-        scored.groupBy("doc_id")
-        .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-        .select("doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
-    )
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")

@@ -64,8 +64,10 @@ def test_conversations_read_back(spark):
 
 
 def test_language_model_scores(docs):
-    scored = {r.doc_id: r for r in context_tree.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
-    assert None not in scored and scored[30].n_tokens == scored[31].n_tokens == 1
+    rows = context_tree.score_texts(docs, F.col("doc_id") % 5 != 0).collect()
+    scored = {r.doc_id: r for r in rows}
+    assert len(rows) == docs.count()  # repeated rows and those without an id included
+    assert scored[30].n_tokens == scored[31].n_tokens == 1
     assert all(r.score < 0 for r in scored.values())
     # Words seen in training are likelier than strange ones.
     assert scored[5].score / scored[5].n_tokens > scored[40].score / scored[40].n_tokens
@@ -82,7 +84,7 @@ def test_words_before_help_to_predict_a_word(spark):
 def test_next_bytes_add_up_to_one(spark, docs):
     texts = [(r.text or "").encode().lower().split() + [context_tree.END] for r in docs.where("doc_id < 20").collect()]
     contexts = [(int(c), 1) for c in context_tree.byte_contexts(texts)[0]]
-    before = [int.from_bytes(b, "big") << 8 for b in (b" ", b"ba", b"zz", b"nd ba")]
+    before = [int.from_bytes(b[::-1].ljust(context_tree.DEPTH, b"\0"), "big") << 8 for b in (b" ", b"ba", b"zz", b"nd ba")]
     contexts += [(b + i, 0) for b in before for i in range(256)]
     counted = spark.createDataFrame(contexts, "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
     scores = {r.context: r.score for r in context_tree.context_scores(counted).collect()}
