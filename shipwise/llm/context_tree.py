@@ -44,7 +44,7 @@ END = b"\n"
 
 BLOCK_BYTES = 32_000_000
 """Text in a block, about."""
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 2_000_000
 """Text that a task looks at in one go."""
 PIECE_CONTEXTS = 500_000
 """Contexts that a task mixes in one go, unless more agree in the nearest bytes."""
