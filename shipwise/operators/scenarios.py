@@ -191,13 +191,18 @@ def scenarios_from_statistics(
         "factory", F.col("lat").alias("_f_lat"), F.col("lon").alias("_f_lon")
     )
     km = haversine_km(F.col("_f_lat"), F.col("_f_lon"), F.col("dest_lat"), F.col("dest_lon"))
+    return scenarios_at_distance(stats.crossJoin(fac).withColumn("_km", km), [*by, "product_name", "factory"], rate)
+
+
+def scenarios_at_distance(rows: DataFrame, by: Sequence[str], rate: float = FREIGHT_RATE_PER_UNIT_KM) -> DataFrame:
+    """The scenario aggregates for each value of the columns ``by``, from statistics of lines
+    that ship over ``_km``."""
     timed = F.col("base_days").isNotNull()
-    rows = stats.crossJoin(fac).withColumn("_km", km)
     lead = F.col("base_days") + F.col("_km") / F.col("km_per_day")
     profit = F.col("priced_profit") - F.lit(rate) * (
         F.col("_km") * F.col("priced_units") - F.col("priced_unit_km")
     )
-    agg = rows.groupBy(*by, "product_name", "factory").agg(
+    agg = rows.groupBy(*by).agg(
         F.sum(F.col("lines") * F.col("_km")).alias("_sum_km"),
         F.sum("lines").alias("_lines"),
         F.sum(F.when(timed, F.col("lines") * lead)).alias("_sum_lead"),
@@ -207,8 +212,6 @@ def scenarios_from_statistics(
     )
     return agg.where(F.col("_lines") > 0).select(
         *by,
-        "product_name",
-        "factory",
         (F.col("_sum_km") / F.col("_lines")).alias("avg_distance_km"),
         F.try_divide(F.col("_sum_lead"), F.col("_timed_lines")).alias("avg_predicted_lead_time"),
         F.coalesce(F.col("_profit"), F.lit(0.0)).alias("total_adjusted_profit"),
