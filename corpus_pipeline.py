@@ -39,8 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = save(leaks.find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id"), "benchmark_leaks")
+    """Drop documents that hold a benchmark item. Up to four words stand together by chance,
+    so such short items don't count."""
+    found = save(leaks.find_leaks(docs, read_table(spark, tables_dir, "benchmark"), min_words=5).select("doc_id"), "benchmark_leaks")
     return docs.where("doc_id is not null").join(found, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -153,11 +153,14 @@ class Encoder:
         beyond = len(text.encode("utf-16-le")) > 2 * len(text)  # characters over U+FFFF
         return (self.pieces if beyond else self.plain_pieces).findall(text)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text, packed as unsigned 32-bit little-endian integers."""
+    def encode(self, texts: list[str], special: bool = True) -> list[bytes]:
+        """The token ids of each text, packed as unsigned 32-bit little-endian integers.
+
+        Without ``special``, the names of special tokens in a text are ordinary characters.
+        """
         cut = []
         for text in texts:
-            if self.special_pattern is not None and self.special_pattern.search(text):
+            if special and self.special_pattern is not None and self.special_pattern.search(text):
                 parts: list[str] = []
                 for part in self.special_pattern.split(text):
                     parts += [part] if part in self.special else self.cut(part)

@@ -31,6 +31,10 @@ from shipwise.llm.arrow import batch_of
 from shipwise.llm.bpe import groups
 
 WORDS = re.compile(r"\w+")
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+"""Thai, Lao, Burmese, Khmer, kana and Chinese characters, whose words have no spaces between."""
+ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
+MIXED_WORDS = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 REPEATS = 24
 SAMPLES = 3
 """Positions in a hash, the first included. With a fifth of the words edited, one hash
@@ -38,21 +42,27 @@ agrees about every third time, and one of 24 nearly always."""
 STARTS = 6
 """Words of an item at which its windows start."""
 MIN_WORDS = 5
-"""Shorter items are no evidence: their words stand together by chance."""
+"""Shorter items are searched for as they are, without edits."""
 MAX_EDITS = 0.2
 """Edits allowed, as a share of the item's words."""
 BLOCK_BYTES = 32_000_000
 """Benchmark text compared in one pass over the documents; more text takes more passes."""
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words of letters and digits. Scripts without spaces give a word for each character."""
+    text = text.lower()
+    return (MIXED_WORDS if ANY_UNSPACED.search(text) else WORDS).findall(text)
+
+
 class ItemIndex:
     """Hashes of the windows of some items."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], min_words: int = 1):
         words = defaultdict(list)
         for item, text in items:
-            found = tuple(WORDS.findall((text or "").lower()))
-            if len(found) >= MIN_WORDS:
+            found = tuple(words_of(text or ""))
+            if len(found) >= max(min_words, 1):
                 words[found].append(item)
         self.item_ids = list(words.values())  # items that read the same are compared once
         frequency = Counter(w for item in words for w in set(item))
@@ -61,7 +71,11 @@ class ItemIndex:
         rng = np.random.default_rng(7)
         # The rarest words first; of equally rare ones, the longest.
         common = np.array([0, *(n * 1_000 - min(len(w), 999) for w, n in frequency.items())])
-        self.sizes = sorted({self.window(len(item)) for item in self.items})
+        self.short: dict[int, dict[tuple[int, ...], int]] = defaultdict(dict)
+        for i, item in enumerate(self.items):
+            if len(item) < MIN_WORDS:
+                self.short[len(item)][tuple(item.tolist())] = i
+        self.sizes = sorted({self.window(len(item)) for item in self.items if len(item) >= MIN_WORDS})
         # A word's random bit at a step of a repeat; the walk of a window takes two steps a word.
         self.bits = rng.integers(0, 2, (REPEATS, 2 * max(self.sizes, default=1), 1024), np.int8)
         self.sampled = {
@@ -73,6 +87,8 @@ class ItemIndex:
         self.hashes: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         begun = defaultdict(list)
         for i, item in enumerate(self.items):
+            if len(item) < MIN_WORDS:
+                continue
             size = self.window(len(item))
             rarest = np.argsort(common[item[: len(item) - size + 1]], kind="stable")[:STARTS]
             for r in range(REPEATS):
@@ -121,6 +137,15 @@ class ItemIndex:
                         found.update((position - start, item) for item, start in self.hashes[r, size].get(code, ()))
         return sorted(found)
 
+    def exact(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where short items stand in ``words``, and which."""
+        for size, items in self.short.items():
+            starts = np.flatnonzero(np.isin(words[: len(words) - size + 1], [item[0] for item in items]))
+            for start in starts.tolist():
+                item = items.get(tuple(words[start : start + size].tolist()))
+                if item is not None:
+                    yield start, item
+
     def matches(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
         """Items in texts: text, item, first word, number of words and edits, with the
         closest place for each text and item."""
@@ -128,6 +153,10 @@ class ItemIndex:
         words = np.concatenate([x for text in texts for x in (text, gap)])
         ends = np.cumsum([len(text) + 1 for text in texts])
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for start, item in self.exact(words):
+            text = int(np.searchsorted(ends, start, "right"))
+            place = (0, start - int(ends[text]) + len(texts[text]) + 1, len(self.items[item]))
+            best[text, item] = min(best.get((text, item), place), place)
         for start, item in self.candidates(words):
             own = self.items[item]
             # The window's middle tells the text; a start may lie before it.
@@ -166,14 +195,15 @@ def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end] // unit), int(cost[end] % unit), end
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, the passage's
     ``first_word`` and ``n_words`` (words of letters and digits, from 0), ``edits`` and
     ``similarity`` (1 less the share of the item's words edited).
 
     One row for each document and item, for the closest passage. Case and punctuation do
-    not count. Items and texts that are null or have fewer than five words match nothing;
-    repeated rows give repeated results. The benchmark is read in blocks of bounded size.
+    not count, and scripts without spaces are compared by characters. Items of fewer than five
+    words are found only as they are; those below ``min_words`` are left out, as a word or two
+    may stand in any text. Null items and texts match nothing; repeated rows give repeated results. The benchmark is read in blocks of bounded size.
     """
     spark = docs.sparkSession
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
@@ -185,14 +215,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     result = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()]))
+        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()], min_words))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
                 doc_ids, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
                 for part in groups(texts) if index.items else ():
-                    cut = [WORDS.findall(text.lower()) for text in texts[part]]
+                    cut = [words_of(text) for text in texts[part]]
                     read = [np.fromiter(map(index.numbers.get, own, repeat(0)), np.int32, len(own)) for own in cut]
                     out = [
                         (doc_ids[part.start + text], item_id, first, n, edits, 1 - edits / len(index.items[item]))

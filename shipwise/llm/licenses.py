@@ -1,7 +1,8 @@
 """Licence notices in texts, by phrases and by set similarity with known notices.
 
 A text holds a notice if a run of its words, little longer than the notice, has at least
-``CONTAINMENT`` of the notice's distinct words. Line ends don't matter, since notices are
+``CONTAINMENT`` of the notice's distinct words, among them all that name the licence, and
+none that would name another. Line ends don't matter, since notices are
 wrapped at any width. Runs are looked for in overlapping blocks of words, each twice as long
 as the longest run. Comparing every block with every notice is avoided as in exact
 set-similarity joins: words are ordered by how many texts have them, the rarest first. A
@@ -34,18 +35,22 @@ PHRASES = {
 """Phrases that name a licence, and its label."""
 
 NOTICES = [
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "gnu", "lesser affero"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gnu", "lesser affero"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license", "gnu lesser", ""),
+    ("apache", "licensed under the apache license version 2 0", "apache", ""),
+    ("mit", "released under the mit license", "mit", ""),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "", ""),
+    ("bsd", "released under the bsd license", "bsd", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "", ""),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla", ""),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution", "noncommercial sharealike noderivatives noderivs"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial", "sharealike noderivatives noderivs"),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0", "creative commons attribution noncommercial", "sharealike noderivatives noderivs"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc", "sa nd"),
 ]
-"""Notices as they open or stand in texts, with their labels."""
+"""Notices as they open or stand in texts: the label, the notice, the words of it that must
+not be missing, and words that would make it another licence's."""
 
 CONTAINMENT = 0.8
 
@@ -73,14 +78,14 @@ def _lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def noticed_blocks(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+def noticed_blocks(docs: DataFrame, notices: list[tuple[str, str, str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """Every block of words that holds a notice: ``doc_id``, ``block`` (from 0), ``label`` and
     ``contained``, the share of the notice's words that stand together. Blocks overlap, so a
     notice may be in two."""
     spark = docs.sparkSession
-    sets = [set(text.split()) for _, text in notices]
+    sets = [set(text.split()) for _, text, _, _ in notices]
     need = lambda size: math.ceil(containment * size - 1e-9)
-    runs = [math.ceil(len(text.split()) / containment) for _, text in notices]
+    runs = [math.ceil(len(text.split()) / containment) for _, text, _, _ in notices]
     step = max(runs)
     vocabulary = F.array(*(F.lit(w) for w in sorted(set().union(*sets))))
     words = F.split(F.regexp_replace(F.lower("text"), BETWEEN, " "), " ")
@@ -95,9 +100,10 @@ def noticed_blocks(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, co
         ordered = sorted(own, key=order.get)
         least = need(len(own))
         ranks = [order[w] for w in ordered]
-        prefixes += [(notices[notice][0], ordered, ranks, least, runs[notice], r, i) for i, r in enumerate(ranks[: len(own) - least + 1])]
-    wanted = spark.createDataFrame(prefixes, "label string, named array<string>, want array<int>, least int, run int, rank int, place int")
-    rare = sorted({p[5] for p in prefixes})
+        label, _, needed, barred = notices[notice]
+        prefixes += [(label, ordered, needed.split(), barred.split(), ranks, least, runs[notice], r, i) for i, r in enumerate(ranks[: len(own) - least + 1])]
+    wanted = spark.createDataFrame(prefixes, "label string, named array<string>, needed array<string>, barred array<string>, want array<int>, least int, run int, rank int, place int")
+    rare = sorted({p[7] for p in prefixes})
     rare_words = F.array(*(F.lit(w) for w, r in order.items() if r in set(rare)))
 
     starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
@@ -113,7 +119,12 @@ def noticed_blocks(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, co
     # The first common word decides, so a pair is compared once; the others fail here.
     common = F.array_intersect("have", "want")
     run_starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("run") + 1, F.lit(1)))
-    together = F.array_max(F.transform(run_starts, lambda at: F.size(F.array_intersect(F.slice("words", at, F.col("run")), F.col("named")))))
+
+    def held(run: Column) -> Column:
+        named = (F.size(F.array_except("needed", run)) == 0) & ~F.arrays_overlap(run, F.col("barred"))
+        return F.when(named, F.size(F.array_intersect(run, F.col("named")))).otherwise(0)
+
+    together = F.array_max(F.transform(run_starts, lambda at: held(F.slice("words", at, F.col("run")))))
     return (
         keyed.join(F.broadcast(wanted), "rank")  # as many rows as the notices have words
         .where((F.size("have") >= F.col("least")) & (left >= F.col("least")))
@@ -132,13 +143,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``base_labels`` of those phrases; ``labels`` of phrases and notices together; and
     ``score``, 1 where a phrase stands, else the largest share of a notice found, else 0.
 
-    A null text counts as empty. Rows that share a ``doc_id`` share the labels of their
-    notices; a row without one has those of its phrases only.
+    A null text counts as empty. Rows that share a ``doc_id`` or have none are judged each by
+    its own text.
     """
     text = F.coalesce("text", F.lit(""))
     spaced = F.trim(F.regexp_replace(text, BETWEEN, " "))
-    counted = docs.select("doc_id", spaced.alias("spaced")).select(
+    # Ids may repeat or be null, so notices find their way back by the text as well.
+    key = F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text")).alias("row")
+    counted = docs.select("doc_id", key, spaced.alias("spaced")).select(
         "doc_id",
+        "row",
         F.when(F.col("spaced") == "", 0)
         .otherwise(F.length("spaced") - F.length(F.replace("spaced", F.lit(" "), F.lit(""))) + 1)
         .cast("long")
@@ -146,12 +160,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         # Few texts name a licence; only those are looked at closely.
         F.when(F.lower("spaced").rlike("|".join(PHRASES)), _lower(F.col("spaced"))).otherwise("").alias("spaced"),
     )
-    found = counted.select("doc_id", "n_words", *(phrase_places(F.col("spaced"), p).alias(f"p{i}") for i, p in enumerate(PHRASES)))
+    found = counted.select("doc_id", "row", "n_words", *(phrase_places(F.col("spaced"), p).alias(f"p{i}") for i, p in enumerate(PHRASES)))
     places = F.flatten(F.array(*(F.col(f"p{i}") for i in range(len(PHRASES)))))
     named = F.array(*(F.when(F.size(f"p{i}") > 0, F.lit(label)) for i, label in enumerate(PHRASES.values())))
-    base = found.select("doc_id", "n_words", places.alias("places"), F.array_sort(F.array_distinct(F.array_compact(named))).alias("base"))
-    noticed = noticed_blocks(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("contained").alias("contained"))
-    return base.join(noticed, "doc_id", "left").select(
+    base = found.select("doc_id", "row", "n_words", places.alias("places"), F.array_sort(F.array_distinct(F.array_compact(named))).alias("base"))
+    noticed = noticed_blocks(docs.select(key.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row")).agg(F.collect_set("label").alias("more"), F.max("contained").alias("contained"))
+    return base.join(noticed, "row", "left").select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),

@@ -197,6 +197,43 @@ def test_wrapped_notices_are_found(spark):
     assert [found[i].score for i in range(1, 6)] == [1, 1, 1, 0, 1]
 
 
+def test_notices_need_the_words_that_name_the_licence(spark):
+    texts = {
+        "released under the BSD license": "bsd",
+        "Released under the Apache License": "apache",
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",  # "cc by" is a phrase of its own
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+        "released under the usual license": "",
+    }
+    # All rows share an id, and each is judged by its own text.
+    rows = [(7, text, i) for i, text in enumerate(texts)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert sorted(r.labels for r in found.collect()) == sorted(texts.values())
+    for text, labels in texts.items():
+        one = spark.createDataFrame([(None, text)], "doc_id long, text string")
+        assert licenses.scan_licenses(one).first().labels == labels, text
+
+
+def test_notices_equal_brute_force(spark):
+    notices = [("a", "north south salt pepper river", "salt", ""), ("b", "salt pepper north stone", "", "river")]
+    words = "north south salt pepper river stone cloud field".split()
+    rows = [(i, " ".join(np.random.default_rng(i).choice(words, i % 40))) for i in range(120)]
+
+    def holds(text, notice, needed, barred):
+        own, all_words = set(notice.split()), text.split()
+        size = math.ceil(len(own) / 0.8)
+        runs = [set(all_words[at : at + size]) for at in range(max(len(all_words) - size, 0) + 1)]
+        return any(len(own & run) >= 0.8 * len(own) - 1e-9 and set(needed.split()) <= run and not set(barred.split()) & run for run in runs)
+
+    found = licenses.noticed_blocks(spark.createDataFrame(rows, "doc_id long, text string"), notices)
+    want = {(i, label) for i, text in rows for label, *notice in notices if holds(text, *notice)}
+    assert {(r.doc_id, r.label) for r in found.collect()} == want and want
+
+
 def test_hilbert_curve_visits_neighbours():
     for axes, bits in ((2, 4), (3, 3), (4, 2)):
         grid = np.stack(np.meshgrid(*[np.arange(1 << bits)] * axes), -1).reshape(-1, axes)
@@ -278,6 +315,24 @@ def test_edited_passages_are_found(spark):
     assert all(r.edits <= 3 and abs(r.first_word - 40) <= 2 for r in found)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese, thai = "\u6cb3\u6c34\u4ece\u5c71\u4e0a\u6d41\u4e0b\u6765", "\u0e41\u0e21\u0e48\u0e19\u0e49\u0e33\u0e44\u0e2b\u0e25"
+    items = [(1, "Quartz"), (2, "quartz and amber"), (3, chinese), (4, thai), (5, chinese[:2])]
+    texts = [(1, "Some quartz, and some amber"), (2, "quartz and Amber."), (3, f"x{chinese}{thai}"), (4, chinese[::-1]), (5, "and"), (6, None)]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.first_word for r in leaks.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1): 1, (2, 1): 0, (2, 2): 0, (3, 3): 1, (3, 4): 9, (3, 5): 1}
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark, min_words=5).collect()} == {(3, 3), (3, 4)}
+
+
+def test_names_of_special_tokens_can_be_ordinary_text():
+    encoder = bpe.encoder(bpe.vocabulary_path())
+    text = "before <|endoftext|> after"
+    (plain,), (special,) = encoder.encode([text], special=False), encoder.encode([text])
+    assert encoder.decode(plain) == encoder.decode(special) == text.encode()
+    assert len(plain) > len(special)
+
+
 def test_token_files_of_any_layout(spark, scratch):
     rng = np.random.default_rng(3)
     files, want = [], []
