@@ -50,11 +50,12 @@ class ToxicityModel:
         values, vectors = np.linalg.eig(plain)
         inverse = np.linalg.inv(vectors)
         gaps = np.diff([-1, *at, total]) - 1
+        gaps[0] = max(gaps[0] - 1, 0)  # no label stands before the first word's
         powers = (vectors[None] * (values / values.max())[None, None] ** gaps[:, None, None]) @ inverse
         own = np.exp(np.column_stack([np.zeros(len(at)), self.emit[words]]))
-        forward, state = [], np.ones(2) @ powers[0]
+        forward, state = [], np.exp([0.0, self.emit[0]]) @ powers[0] if at[0] else None
         for gap, weights in zip(powers[1:], own):
-            state = state @ step * weights
+            state = weights if state is None else state @ step * weights
             state = state / state.sum()
             forward.append(state)
             state = state @ gap

@@ -7,6 +7,7 @@ import os
 import random
 from collections import defaultdict
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -272,6 +273,19 @@ def test_languages_and_mixed_texts(spark):
     assert [(s.lang, s.n_words) for s in found[3].spans] == [("aa", 50), ("bb", 20)]
 
 
+def test_marginals_equal_enumeration():
+    emit, step = np.array([-0.7, 1.9, 0.4]), np.array([[0.8, -0.5], [-0.3, 1.1]])
+    model = toxicity.ToxicityModel({"one": 1, "two": 2}, emit, step)
+    for words in ([1], [0, 0, 1, 0, 2, 0], [2, 1, 0, 0], [0, 1], [1, 0, 0, 0, 0, 2]):
+        total, toxic = 0.0, np.zeros(len(words))
+        for labels in product((0, 1), repeat=len(words)):
+            weight = math.exp(sum(emit[w] * y for w, y in zip(words, labels)) + sum(step[a, b] for a, b in zip(labels, labels[1:])))
+            total += weight
+            toxic += weight * np.array(labels)
+        at = np.flatnonzero(words)
+        assert model.marginals(at, np.array(words)[at], len(words)) == pytest.approx(toxic[at] / total)
+
+
 def test_toxic_words_are_found(spark):
     rows = [(i, prose(i) + (" GRUMBLE, snarl " if i % 4 == 0 else " ") + prose(i + 500)) for i in range(200)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
