@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shipwise.operators import quantiles, recommend, routes
 from shipwise.plans import batch
-from shipwise.sources.tables import ORDER_LINES_SCHEMA, UPLOAD_LINES_SCHEMA, table_identity
+from shipwise.session import spread
+from shipwise.sources.tables import ORDER_LINES_SCHEMA, UPLOAD_LINES_SCHEMA, read_table, table_identity
 from shipwise.sources.uploads import EXPECTED_HEADER, strip_cr
 from shipwise.streaming import jobs
 
@@ -83,3 +84,15 @@ def test_uploads_in_pieces_and_resent_records(spark, scratch):
         assert sorted((r.row_id, r.units) for r in got.collect()) == [(1, 6), (2, 1), (3, 1), (4, 1)]
     again = jobs.stream_ingest_uploads(spark, f"{scratch}/in", f"{scratch}/out1", empty, 1)
     assert again.count() == 4
+
+
+def test_few_input_files_do_not_make_few_large_tasks(spark, small_tables):
+    lines = read_table(spark, small_tables, "order_lines").coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(10 * cores))
+    try:
+        plan = spread(lines, "row_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert "hashpartitioning(row_id" in plan and f", {10 * cores})" in plan
