@@ -94,3 +94,27 @@ def test_forest_predictions_stay_within_training_labels(rows):
 def test_leaderboard_picks_first_on_tie(spark):
     _, best = md.leaderboard([("A", 1.0, 1.0, 0.5), ("B", 1.0, 1.0, 0.5), ("C", 1.0, 1.0, 0.4)], spark)
     assert best == "A"
+
+
+def test_bootstrap_samples_draw_every_line_once_on_average(spark, rows):
+    train = rows.where(~F.col("is_test"))
+    # Ten times the lines merge into as many cells, so trees don't grow slower.
+    more = train.crossJoin(spark.range(10))
+    binned = md.fit_bins(train, md.fit_features(train), 32)
+    one, ten = (md.bootstrap_samples(t, binned, md.LABEL, 3, 42).toPandas() for t in (train, more))
+    assert len(ten) <= 1.05 * len(one)
+    lines, mean = train.agg(F.count("*"), F.avg(md.LABEL)).first()
+    for i in range(3):
+        drawn = ten[f"weight_{i}"]
+        assert abs(drawn.sum() - 10 * lines) < 5 * (10 * lines) ** 0.5
+        assert (drawn * ten[f"label_{i}"]).sum() / drawn.sum() == pytest.approx(mean, rel=0.02)
+
+
+def test_forest_predicts_the_mean_of_its_trees(rows):
+    train = rows.where(~F.col("is_test"))
+    model = md.fit_forest(train, md.fit_features(train), num_trees=3, max_depth=4)
+    (_, forest), = model.parts
+    scored = model.transform(rows).withColumn("cell", model.spec.vector()).select("cell", "prediction").distinct().limit(50).collect()
+    for row in scored:
+        assert row.prediction == pytest.approx(sum(tree.predict(row.cell) for tree in forest.trees) / 3)
+    assert model.transform(rows).count() == rows.count()
