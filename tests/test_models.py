@@ -1,8 +1,11 @@
 """Lead-time models: least squares against numpy, metric formulas, and the laws of the
 tree ensembles, on the small tables."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shipwise.operators import models as md
@@ -118,3 +121,36 @@ def test_forest_predicts_the_mean_of_its_trees(rows):
     for row in scored:
         assert row.prediction == pytest.approx(sum(tree.predict(row.cell) for tree in forest.trees) / 3)
     assert model.transform(rows).count() == rows.count()
+
+
+def test_trees_split_like_mllib_trees(rows):
+    train = rows.where(~F.col("is_test"))
+    binned = md.fit_bins(train, md.fit_features(train), 32)
+    lines = train.select(binned.vector().alias("features"), F.col(md.LABEL)).persist()
+    theirs = DecisionTreeRegressor(labelCol=md.LABEL, maxDepth=4, maxBins=32).fit(lines).transform(lines).toPandas()
+    cells = np.array([v.toArray() for v in theirs.features]).astype(int)
+    labels = theirs[md.LABEL].to_numpy()
+    sums = partial(md.level_sums, binned, cells=cells, weights=np.ones(len(cells)), labels=labels)
+    ours = md.grow_tree(binned, sums, 4).judge(cells)
+    assert len(set(ours)) == theirs.prediction.nunique() > 8
+    assert np.allclose(ours, theirs.prediction)
+
+
+def test_boosting_is_alike_in_several_tasks(rows, monkeypatch):
+    train = rows.where(~F.col("is_test"))
+    spec = md.fit_features(train)
+    one = md.fit_boosting(train, spec, stages=10)
+    monkeypatch.setattr(md, "CELLS_PER_TASK", 300)
+    several = md.fit_boosting(train, spec, stages=10)
+    scored = several.transform(one.transform(rows, "one"), "several")
+    assert scored.agg(F.max(F.abs(F.col("one") - F.col("several")))).first()[0] < 1e-6
+
+
+def test_a_forest_takes_few_jobs_however_many_trees(spark, rows):
+    train = rows.where(~F.col("is_test"))
+    spec = md.fit_features(train)
+    spark.sparkContext.setJobGroup("forest", "forest")
+    md.fit_forest(train, spec, num_trees=50)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("forest")
+    spark.sparkContext.setJobGroup("", "")
+    assert 0 < len(jobs) < 20
