@@ -154,3 +154,21 @@ def test_a_forest_takes_few_jobs_however_many_trees(spark, rows):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("forest")
     spark.sparkContext.setJobGroup("", "")
     assert 0 < len(jobs) < 20
+
+
+def test_cells_hold_bins_and_categories(spark):
+    spec = md.FeatureSpec(["v"], {"v": 0.0}, {"v": 1.0}, ["c", "d"], {"c": ["a", "b", None], "d": ["x"]})
+    binned = md.BinnedFeatures(spec, {"v": [1.0, 2.0]})
+    rows = [(1.0, "a", "x"), (1.5, "b", None), (float("nan"), None, "z"), (None, "z", "x")]
+    got = spark.createDataFrame(rows, "v double, c string, d string").select(binned.cell(), binned.array()).collect()
+    assert [list(cell) for cell, _ in got] == [[0, 1, 1], [1, 2, 0], [2, 3, 0], [0, 0, 1]]
+    features = [[0, 1, 0, 0, 1], [1, 0, 1, 0, 0], [2, 0, 0, 1, 0], [0, 0, 0, 0, 1]]
+    assert [list(values) for _, values in got] == features
+    assert binned.matrix(np.array([cell for cell, _ in got])).tolist() == features
+
+
+def test_trees_score_lines_without_shuffling_them(spark, rows):
+    train = rows.where(~F.col("is_test"))
+    model = md.fit_forest(train, md.fit_features(train), num_trees=3, max_depth=4)
+    plan = model.transform(md.save(rows, "lines"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
