@@ -42,6 +42,18 @@ def test_residuals_add_up_to_the_metrics(spark, small_tables, metrics):
     assert {r.model: r.rmse for r in total.collect()} == pytest.approx({m: r.rmse for m, r in metrics.items()})
 
 
+def test_residuals_score_holdout_lines_only(spark, small_tables, metrics, monkeypatch):
+    learned, transform = [], md.TreeModel.transform
+
+    def counted(self, df, *args):
+        learned.append(df.where("not is_test").count())
+        return transform(self, df, *args)
+
+    monkeypatch.setattr(md.TreeModel, "transform", counted)
+    models.model_holdout_residuals(spark, small_tables)
+    assert learned == [0, 0]
+
+
 def test_scenarios_lead_to_recommendations(spark, small_tables, metrics):
     recommended = {r.product_name: r for r in models.factory_reallocation(spark, small_tables).collect()}
     sweep = models.model_reallocation_sweep(spark, small_tables)
