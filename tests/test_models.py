@@ -172,3 +172,42 @@ def test_trees_score_lines_without_shuffling_them(spark, rows):
     model = md.fit_forest(train, md.fit_features(train), num_trees=3, max_depth=4)
     plan = model.transform(md.save(rows, "lines"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_boosting_takes_a_job_per_tree(spark, rows):
+    train = rows.where(~F.col("is_test"))
+    spec = md.fit_features(train)
+    spark.sparkContext.setJobGroup("boosting", "boosting")
+    md.fit_boosting(train, spec, stages=30)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")
+    spark.sparkContext.setJobGroup("", "")
+    assert 30 < len(jobs) < 50
+
+
+def test_boosting_is_alike_level_by_level(rows, monkeypatch):
+    train = rows.where(~F.col("is_test"))
+    spec = md.fit_features(train)
+    trees = md.fit_boosting(train, spec, stages=12)
+    monkeypatch.setattr(md, "MOST_JOINT_SUMS", 0)
+    levels = md.fit_boosting(train, spec, stages=12)
+    scored = levels.transform(trees.transform(rows, "trees"), "levels")
+    assert scored.agg(F.max(F.abs(F.col("trees") - F.col("levels")))).first()[0] < 1e-6
+
+
+def test_joint_sums_give_those_of_every_level():
+    spec = md.FeatureSpec(["v", "w"], {}, {}, ["c", "d"], {"c": ["a", "b", None], "d": ["x", "y"]})
+    binned = md.BinnedFeatures(spec, {"v": [1.0, 2.0, 3.0], "w": [1.0]})
+    random = np.random.default_rng(3)
+    cells = np.stack([random.integers(low, high, 500) for low, high in ((0, 4), (0, 2), (1, 4), (1, 3))], 1).astype(np.int16)
+    weights, labels = random.integers(1, 9, 500).astype(float), cells @ [1.0, 5.0, -2.0, 3.0] + random.random(500)
+    joint = np.stack([md.joint_sums(binned.sizes(), 3, cells, x) for x in (weights, weights * labels)])
+    seen = []
+
+    def sums(tree, first):
+        seen.append(len(tree.nodes) - first)
+        found = md.sums_from_joint(binned, 3, joint, tree, first)
+        assert np.allclose(found, md.level_sums(binned, tree, first, binned.matrix(cells), weights, labels))
+        return found
+
+    md.grow_tree(binned, sums, 3)
+    assert seen == [1, 2, 4]
