@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shipwise.operators import quantiles, recommend, routes
-from shipwise.plans import batch
+from shipwise.plans import batch, common
 from shipwise.session import spread
 from shipwise.sources.tables import ORDER_LINES_SCHEMA, UPLOAD_LINES_SCHEMA, read_table, table_identity
 from shipwise.sources.uploads import EXPECTED_HEADER, strip_cr
@@ -96,3 +96,13 @@ def test_few_input_files_do_not_make_few_large_tasks(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert "hashpartitioning(row_id" in plan and f", {10 * cores})" in plan
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, small_tables, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    want = batch.current_order_lines(spark, small_tables)
+    lines = read_table(spark, small_tables, "order_lines").count()
+    monkeypatch.setattr(common, "LINES_PER_TASK", lines // (2 * usual))
+    assert common.order_lines(spark, small_tables).rdd.getNumPartitions() >= 2 * usual
+    got = batch.current_order_lines(spark, small_tables)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
